@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 # Zoneless timestamps keep every fractional digit on the way out and back.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 DATE_FORMAT = "yyyy-MM-dd"
+READ_NULL_MARKER = "\u0000"
 
 _DIALECT = {
     "header": "true",
@@ -43,11 +44,15 @@ def csv_load(spark: SparkSession, path: str, schema: T.StructType, multi_line: b
 
     `multi_line` allows quoted fields that contain line breaks; it reads each
     file in one task, so keep it on only for free text that may hold them.
-    Malformed fields become NULL rather than failing the load.
+    Malformed fields become NULL rather than failing the load.  An empty
+    unquoted field reads as NULL and a quoted "" as the empty string: the
+    reader's NULL marker is set to a lone NUL character, so only the parser's
+    "nothing between the separators" case maps to NULL.
     """
     return (
         spark.read.schema(schema)
         .options(**_DIALECT)
+        .option("nullValue", READ_NULL_MARKER)
         .option("multiLine", "true" if multi_line else "false")
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", "true")
