@@ -38,18 +38,15 @@ def approx_top_cities(clean: DataFrame, share: float = 0.01) -> DataFrame:
 
     Each city's sketch estimate is compared with 0.75 x share x the estimated
     total: with estimates within 5%, every city at or above `share` passes
-    and none below half of it does.  The total is a one-row aggregate joined
-    back by a constant key, so nothing is collected to the Spark driver.
+    and none below half of it does.  The total is a scalar subquery: Spark
+    computes it once and uses it as a constant in the filter, with no join.
     """
     rows = clean.where(F.col("customer_city").isNotNull())
-    total = rows.agg(F.approx_count_distinct("order_id", RELATIVE_SD).alias("__total")).withColumn("__k", F.lit(1))
+    total = rows.agg(F.approx_count_distinct("order_id", RELATIVE_SD).alias("total")).scalar()
     cities = rows.groupBy("customer_city").agg(
         F.approx_count_distinct("order_id", RELATIVE_SD).cast("double").alias("estimated_orders")
     )
-    joined = cities.withColumn("__k", F.lit(1)).join(F.broadcast(total), "__k")
-    return joined.where(F.col("estimated_orders") >= F.lit(0.75 * share) * F.col("__total")).select(
-        "customer_city", "estimated_orders"
-    )
+    return cities.where(F.col("estimated_orders") >= F.lit(0.75 * share) * total)
 
 
 def approx_delivery_days_quantiles(clean: DataFrame) -> DataFrame:
