@@ -9,6 +9,8 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderlens.functions.sql_text import ident, sql_string
+
 # Texts that mean "no value" in the uploaded shards: the empty string, the
 # word NULL and the MySQL-style escape \N.
 NULL_MARKERS = ("", "NULL", "\\N")
@@ -18,10 +20,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def null_if_marker(c: Column | str) -> Column:
+def null_if_marker_sql(name: str) -> str:
+    """Spark SQL text of `null_if_marker` for a column name."""
+    markers = ", ".join(sql_string(m) for m in NULL_MARKERS)
+    col = ident(name)
+    return f"CASE WHEN {col} IN ({markers}) THEN CAST(NULL AS STRING) ELSE {col} END"
+
+
+def null_if_marker(name: str) -> Column:
     """NULL for '', 'NULL' and '\\N'; any other text unchanged, byte for byte."""
-    col = _col(c)
-    return F.when(col.isin(*NULL_MARKERS), F.lit(None).cast("string")).otherwise(col)
+    return F.expr(null_if_marker_sql(name))
 
 
 def lower_text(c: Column | str) -> Column:

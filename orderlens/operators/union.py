@@ -6,9 +6,10 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.functions.sql_text import ident
+
 
 def union_all_positional(*dfs: DataFrame) -> DataFrame:
     """Concatenate by column position.  Shards of unequal width are an error
@@ -18,16 +19,17 @@ def union_all_positional(*dfs: DataFrame) -> DataFrame:
 
 def union_all_aligned(dfs: list[DataFrame], cols: list[str]) -> DataFrame:
     """Concatenate on an explicit column list, matched by name."""
-    return reduce(lambda a, b: a.unionByName(b), [df.select(*cols) for df in dfs])
+    aligned = [df if df.columns == list(cols) else df.select(*cols) for df in dfs]
+    return reduce(lambda a, b: a.unionByName(b), aligned)
 
 
 def null_pad(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Every column of `schema` in its position; columns `df` lacks are typed
     NULL literals, which the optimizer folds away in later filters."""
     present = set(df.columns)
-    return df.select(
+    return df.selectExpr(
         *[
-            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+            f"CAST({ident(f.name) if f.name in present else 'NULL'} AS {f.dataType.simpleString()}) AS {ident(f.name)}"
             for f in schema.fields
         ]
     )

@@ -23,18 +23,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens import schemas
-from orderlens.functions import cast_date, cast_datetime, compare_temporal, elapsed_hours, elapsed_minutes
+from orderlens.functions import cast_date, cast_datetime, elapsed_hours
+from orderlens.functions.sql_text import ident
 
 DELIVERED = "delivered"
 
 
+def not_null_sql(cols: Sequence[str]) -> str:
+    return " AND ".join(f"{ident(c)} IS NOT NULL" for c in cols)
+
+
 def filter_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows where every listed column is non-NULL."""
-    cond = None
-    for c in cols:
-        test = F.col(c).isNotNull()
-        cond = test if cond is None else cond & test
-    return df if cond is None else df.where(cond)
+    return df.where(F.expr(not_null_sql(cols))) if cols else df
 
 
 def clean_core(master: DataFrame) -> DataFrame:
@@ -63,34 +64,54 @@ def standardize_text(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.lower(c) for c in schemas.LOWERCASED})
 
 
+PURCHASE, APPROVED, DELIVERED_AT, ESTIMATE = (
+    "order_purchase_timestamp",
+    "order_approved_at",
+    "order_delivered_timestamp",
+    "order_estimated_delivery_date",
+)
+_HOURS_SQL = f"CAST(timestampdiff(HOUR, {ident(PURCHASE)}, {ident(DELIVERED_AT)}) AS DECIMAL(20,0))"
+
+# Spark SQL text of the derived measures.
+DELIVERY_DAYS_SQL = f"CAST(round({_HOURS_SQL} / 24, 0) AS INT)"
+DELIVERY_DAYS_FRACTIONAL_SQL = f"CAST(round({_HOURS_SQL} / 24, 2) AS DECIMAL(12,2))"
+LATE_FLAG_SQL = (
+    f"CAST(CASE WHEN {ident(DELIVERED_AT)} > CAST({ident(ESTIMATE)} AS TIMESTAMP_NTZ) THEN 1 ELSE 0 END AS TINYINT)"
+)
+APPROVAL_MINUTES_SQL = (
+    f"CAST(CASE WHEN {ident(PURCHASE)} <= {ident(APPROVED)} "
+    f"THEN timestampdiff(MINUTE, {ident(PURCHASE)}, {ident(APPROVED)}) END AS INT)"
+)
+
+
 def delivery_hours_column():
-    return elapsed_hours("order_purchase_timestamp", "order_delivered_timestamp")
+    """Complete hours from purchase to delivery, truncated toward zero."""
+    return elapsed_hours(PURCHASE, DELIVERED_AT)
 
 
 def delivery_days_fractional_column():
     """Whole delivery hours / 24 to two places, half away from zero."""
-    hours = delivery_hours_column().cast("decimal(20,0)")
-    return F.round(hours / F.lit(24), 2).cast("decimal(12,2)")
+    return F.expr(DELIVERY_DAYS_FRACTIONAL_SQL)
 
 
 def delivery_days_column():
     """Whole delivery hours / 24 to the nearest whole day, half away from zero."""
-    hours = delivery_hours_column().cast("decimal(20,0)")
-    return F.round(hours / F.lit(24), 0).cast("int")
+    return F.expr(DELIVERY_DAYS_SQL)
 
 
 def late_flag_column():
-    late = compare_temporal("order_delivered_timestamp", ">", "order_estimated_delivery_date")
-    return F.when(late, F.lit(1)).otherwise(F.lit(0)).cast("tinyint")
+    """1 when delivered strictly after midnight of the estimated day, else 0."""
+    return F.expr(LATE_FLAG_SQL)
 
 
 def approval_hours_column():
-    return elapsed_hours("order_purchase_timestamp", "order_approved_at")
+    """Complete hours from purchase to approval, truncated toward zero."""
+    return elapsed_hours(PURCHASE, APPROVED)
 
 
 def approval_minutes_column():
-    in_order = F.col("order_purchase_timestamp") <= F.col("order_approved_at")
-    return F.when(in_order, elapsed_minutes("order_purchase_timestamp", "order_approved_at")).cast("int")
+    """Complete minutes from purchase to approval, NULL if approval precedes it."""
+    return F.expr(APPROVAL_MINUTES_SQL)
 
 
 def delivery_hours(df: DataFrame) -> DataFrame:
@@ -126,17 +147,25 @@ def approval_minutes(df: DataFrame) -> DataFrame:
 
 def build_clean(master: DataFrame, profile: str = "strict", lowercase: bool = True) -> DataFrame:
     """The clean table: null filter of `profile` ('strict' or 'core'),
-    optional lowercasing, then the three derived measures."""
+    optional lowercasing, then the three derived measures, built as one
+    filter and one projection."""
     if profile not in schemas.REQUIRED_BY_PROFILE:
         raise ValueError(f"unknown profile {profile!r}; use 'strict' or 'core'")
-    df = filter_not_null(normalize_timestamps(master), schemas.REQUIRED_BY_PROFILE[profile])
-    if lowercase:
-        df = standardize_text(df)
-    df = df.withColumns(
-        {
-            "delivery_time": delivery_days_column(),
-            "late_delivery_flag": late_flag_column(),
-            "approval_time": approval_minutes_column(),
-        }
-    )
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.CLEAN.fields])
+    typed = {
+        **{c: f"try_cast({ident(c)} AS TIMESTAMP_NTZ)" for c in schemas.ORDER_TIMESTAMP_COLUMNS},
+        ESTIMATE: f"try_cast({ident(ESTIMATE)} AS DATE)",
+    }
+    if any(master.schema[c].dataType.simpleString() == "string" for c in typed):
+        master = master.selectExpr(*[f"{typed.get(c, ident(c))} AS {ident(c)}" for c in master.columns])
+    df = filter_not_null(master, schemas.REQUIRED_BY_PROFILE[profile])
+    derived = {"delivery_time": DELIVERY_DAYS_SQL, "late_delivery_flag": LATE_FLAG_SQL, "approval_time": APPROVAL_MINUTES_SQL}
+    exprs = []
+    for f in schemas.CLEAN.fields:
+        if f.name in derived:
+            sql = derived[f.name]
+        elif lowercase and f.name in schemas.LOWERCASED:
+            sql = f"lower({ident(f.name)})"
+        else:
+            sql = ident(f.name)
+        exprs.append(f"{sql} AS {ident(f.name)}")
+    return df.selectExpr(*exprs)

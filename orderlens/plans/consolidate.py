@@ -15,32 +15,35 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens import schemas
-from orderlens.functions import null_if_marker, parse_date_text, parse_timestamp_text
+from orderlens.functions.sql_text import ident
+from orderlens.functions.temporal import parse_date_text_sql, parse_timestamp_text_sql
+from orderlens.functions.text import null_if_marker_sql
 from orderlens.operators.union import union_all_aligned, union_all_padded
-from orderlens.sources.shards import read_shard
+from orderlens.sources.shards import read_entity, read_shard
 
 
 def normalize_text_columns(df: DataFrame) -> DataFrame:
     """Map the NULL markers to NULL in every string column."""
-    return df.select(
+    return df.selectExpr(
         *[
-            (null_if_marker(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)).alias(f.name)
+            f"{null_if_marker_sql(f.name) if isinstance(f.dataType, T.StringType) else ident(f.name)} AS {ident(f.name)}"
             for f in df.schema.fields
         ]
     )
 
 
+def order_column_sql(name: str) -> str:
+    """Spark SQL text typing one raw order column."""
+    if name in schemas.ORDER_TIMESTAMP_COLUMNS:
+        return parse_timestamp_text_sql(name)
+    if name == "order_estimated_delivery_date":
+        return parse_date_text_sql(name)
+    return null_if_marker_sql(name)
+
+
 def type_orders(raw: DataFrame) -> DataFrame:
     """Raw order rows of either shard to the typed order columns the shard has."""
-    out = []
-    for name in raw.columns:
-        if name in schemas.ORDER_TIMESTAMP_COLUMNS:
-            out.append(parse_timestamp_text(name).alias(name))
-        elif name == "order_estimated_delivery_date":
-            out.append(parse_date_text(name).alias(name))
-        else:
-            out.append(null_if_marker(name).alias(name))
-    return raw.select(*out)
+    return raw.selectExpr(*[f"{order_column_sql(n)} AS {ident(n)}" for n in raw.columns])
 
 
 def consolidate_orders(orders_a: DataFrame, orders_b: DataFrame) -> DataFrame:
@@ -85,17 +88,18 @@ class Entities:
 
 
 def load_entities(spark: SparkSession, source_dir: str) -> Entities:
-    """Read the ten shards under `source_dir` and consolidate them."""
-
-    def both(entity: str) -> tuple[DataFrame, DataFrame]:
-        return read_shard(spark, source_dir, f"{entity}_a"), read_shard(spark, source_dir, f"{entity}_b")
+    """Read the ten shards under `source_dir` and consolidate them.
 
+    Entities whose shards share a schema are read as one scan of both files;
+    the order shards differ in width and are padded and unioned by name.
+    """
+    orders_a, orders_b = read_shard(spark, source_dir, "orders_a"), read_shard(spark, source_dir, "orders_b")
     return Entities(
-        orders=consolidate_orders(*both("orders")),
-        customers=consolidate_customers(*both("customers")),
-        items=consolidate_order_items(*both("order_items")),
-        products=consolidate_products(*both("products")),
-        payments=consolidate_payments(*both("payments")),
+        orders=consolidate_orders(orders_a, orders_b),
+        customers=normalize_text_columns(read_entity(spark, source_dir, "customers")),
+        items=normalize_text_columns(read_entity(spark, source_dir, "order_items")),
+        products=normalize_text_columns(read_entity(spark, source_dir, "products")),
+        payments=normalize_text_columns(read_entity(spark, source_dir, "payments")),
     )
 
 

@@ -21,6 +21,19 @@ def read_shard(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SHARDS[name]).parquet(shard_path(source_dir, name))
 
 
+def read_entity(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
+    """Both shards of an entity whose shards share one schema, as one scan.
+
+    Spark reads the two files as a single relation with the declared schema
+    (columns matched by name), which is a bag union of their rows; small
+    files are packed into the same read tasks.
+    """
+    schema = RAW_SHARDS[f"{entity}_a"]
+    if RAW_SHARDS[f"{entity}_b"] != schema:
+        raise ValueError(f"the shards of {entity} differ in schema; read them one by one")
+    return spark.read.schema(schema).parquet(shard_path(source_dir, f"{entity}_a"), shard_path(source_dir, f"{entity}_b"))
+
+
 def read_shards(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """All ten raw shards, by name."""
     return {name: read_shard(spark, source_dir, name) for name in RAW_SHARDS}
