@@ -1,8 +1,9 @@
 """Estimates for monitoring at scale, where exact distinct counts and exact
 quantiles would need a shuffle of every (group, id) pair.
 
-Distinct counts use HyperLogLog++ sketches with a 1% relative standard error,
-merged partially on the map side; quantiles use Spark's approximate
+Distinct counts use HyperLogLog++ (1% relative standard error) or, where
+sketches must be merged again, DataSketches HLL sketches; both merge
+partially on the map side. quantiles use Spark's approximate
 percentile with an accuracy of 10,000 (rank error at most n / 10,000).
 """
 
@@ -15,6 +16,8 @@ from orderlens.functions import month_label
 from orderlens.plans.clean import DELIVERED
 
 RELATIVE_SD = 0.01
+# log2 of the HLL sketch's bucket count: about 0.8% relative standard error.
+SKETCH_LG_K = 14
 QUANTILE_ACCURACY = 10000
 
 
@@ -36,17 +39,24 @@ def approx_top_cities(clean: DataFrame, share: float = 0.01) -> DataFrame:
     """Cities holding at least `share` of all distinct orders with a city,
     with estimated order counts.
 
-    Each city's sketch estimate is compared with 0.75 x share x the estimated
-    total: with estimates within 5%, every city at or above `share` passes
-    and none below half of it does.  The total is a scalar subquery: Spark
-    computes it once and uses it as a constant in the filter, with no join.
+    One pass builds a DataSketches HLL sketch of order ids per city (partial
+    on the map side, so only one sketch per city and task is shuffled).  The
+    total is the estimate of the union of the city sketches, a scalar
+    subquery over the already aggregated cities, so the rows are not read a
+    second time.  Each city's estimate is compared with 0.75 x share x the
+    estimated total: with estimates within 5%, every city at or above `share`
+    passes and none below half of it does.
     """
     rows = clean.where(F.col("customer_city").isNotNull())
-    total = rows.agg(F.approx_count_distinct("order_id", RELATIVE_SD).alias("total")).scalar()
     cities = rows.groupBy("customer_city").agg(
-        F.approx_count_distinct("order_id", RELATIVE_SD).cast("double").alias("estimated_orders")
+        F.hll_sketch_agg("order_id", SKETCH_LG_K).alias("__sketch")
+    )
+    total = cities.agg(F.hll_sketch_estimate(F.hll_union_agg("__sketch")).alias("total")).scalar()
+    estimated = cities.select(
+        "customer_city",
+        F.hll_sketch_estimate("__sketch").cast("double").alias("estimated_orders"),
     )
-    return cities.where(F.col("estimated_orders") >= F.lit(0.75 * share) * total)
+    return estimated.where(F.col("estimated_orders") >= F.lit(0.75 * share) * total)
 
 
 def approx_delivery_days_quantiles(clean: DataFrame) -> DataFrame:
