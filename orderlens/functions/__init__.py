@@ -2,6 +2,7 @@
 decimal rounding.  All are built-in Spark expressions, so they stay inside
 whole-stage code generation."""
 
+from orderlens.functions.logic import case_when
 from orderlens.functions.numeric import rounded_ratio, round_half_up, scale_value
 from orderlens.functions.temporal import (
     cast_date,
@@ -19,6 +20,7 @@ from orderlens.functions.text import accent_fold, lower_text, null_if_marker
 
 __all__ = [
     "accent_fold",
+    "case_when",
     "cast_date",
     "cast_datetime",
     "compare_temporal",

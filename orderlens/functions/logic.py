@@ -1,0 +1,12 @@
+"""Conditional expressions."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def case_when(cond: Column, then: Column | object, otherwise: Column | object = None) -> Column:
+    """Searched CASE: `then` where `cond` is true; `otherwise` where it is
+    false or NULL (a NULL condition takes the ELSE branch)."""
+    return F.when(cond, then).otherwise(otherwise)

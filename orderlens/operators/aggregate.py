@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions import rounded_ratio
+
 
 def count_rows(df: DataFrame) -> DataFrame:
     """COUNT(*) as one row `row_count`."""
@@ -34,6 +36,23 @@ def sum_values(c: str) -> Column:
     return F.sum(c)
 
 
+def average(c: str, places: int | None = None) -> Column:
+    """Mean of an integer or decimal column over its non-NULL values, in exact
+    decimal arithmetic (an integer mean is not a DOUBLE average).  With
+    `places`, rounded half away from zero and returned as DOUBLE; NULL when
+    every value is NULL."""
+    if places is None:
+        return F.try_divide(F.sum(c).cast("decimal(38,20)"), F.count(c).cast("decimal(18,0)"))
+    return rounded_ratio(F.sum(c), F.count(c), places)
+
+
+def aggregate_ratio(value: str, key: str, factor: int = 1, places: int = 2) -> Column:
+    """factor x SUM(value) / COUNT(DISTINCT key) in one aggregation, rounded
+    half away from zero to `places`.  The sum runs over rows, so rows that a
+    join repeated count again; NULL when no key is present."""
+    return rounded_ratio(F.sum(value), F.count_distinct(key), places, factor=factor)
+
+
 def group_by(df: DataFrame, keys: Sequence[str | Column], aggs: Sequence[Column]) -> DataFrame:
     return df.groupBy(*keys).agg(*aggs)
 

@@ -11,8 +11,8 @@ sort-merge join whose skewed partitions (the hot product) it splits.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from orderlens.operators.projection import project_alias
 from orderlens.schemas import MASTER
 
 
@@ -51,15 +51,17 @@ def build_master(
     reshuffling between them.
     """
     lines = join_products(
-        items.select("order_id", "product_id", "seller_id", F.col("price").alias("item_price"), "shipping_charges"),
+        project_alias(
+            items,
+            ["order_id", "product_id", "seller_id", "price", "shipping_charges"],
+            {"price": "item_price"},
+        ),
         products,
     ).drop("product_id")
-    pays = payments.select(
-        "order_id",
-        "payment_sequential",
-        "payment_type",
-        "payment_installments",
-        F.col("payment_value").alias("total_payment_value"),
+    pays = project_alias(
+        payments,
+        ["order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"],
+        {"payment_value": "total_payment_value"},
     )
     joined = join_payments(join_items(join_customers(orders, customers), lines), pays)
     return joined.select(*[f.name for f in MASTER.fields])

@@ -16,6 +16,14 @@ def _require(df: DataFrame, names) -> None:
         raise ValueError(f"unknown column(s): {', '.join(missing)}")
 
 
+def typed_table(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Coerce loaded rows to a declared schema: the schema's columns, by name
+    and in its order, each converted with `try_cast`, so a value that does not
+    convert becomes NULL instead of failing the load."""
+    _require(df, schema.fieldNames())
+    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def add_columns(df: DataFrame, columns: dict[str, T.DataType | str]) -> DataFrame:
     """Append all-NULL typed columns.  Adding an existing name is an error."""
     clash = [n for n in columns if n in df.columns]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import accent_fold, month_label, rounded_ratio
 from orderlens.operators.aggregate import order_by, top_k
+from orderlens.operators.projection import filter_equals
 from orderlens.plans.clean import DELIVERED, filter_not_null
 from orderlens.plans.master import cents_sql, over_clean, ratio_sql
 
@@ -23,7 +24,7 @@ PAYMENT_TUPLE = ("order_id", "payment_sequential", "payment_type", "total_paymen
 
 
 def _delivered(clean: DataFrame) -> DataFrame:
-    return clean.where(F.col("order_status") == DELIVERED)
+    return filter_equals(clean, "order_status", DELIVERED)
 
 
 def late_rate(clean: DataFrame, keys: Sequence[str | Column] = ()) -> DataFrame:

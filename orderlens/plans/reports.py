@@ -17,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions import month_label, rounded_ratio
-from orderlens.operators.aggregate import order_by, top_k
+from orderlens.functions import month_label
+from orderlens.operators.aggregate import aggregate_ratio, average, having, order_by, top_k
+from orderlens.operators.projection import filter_equals
 from orderlens.plans.clean import DELIVERED, filter_not_null
 from orderlens.plans.master import cents_sql, over_clean, ratio_sql
 
@@ -60,15 +61,10 @@ def late_delivery_summary(clean: DataFrame) -> DataFrame:
     `orders_delivered_late` (late flags summed over rows, so fan-out counts)
     and `percentage_late` = 100 x that sum / orders, to 5 places.  It can
     exceed 100.  No delivered rows gives (0, NULL, NULL)."""
-    delivered = clean.where(F.col("order_status") == DELIVERED)
-    agg = delivered.agg(
+    return filter_equals(clean, "order_status", DELIVERED).agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.sum("late_delivery_flag").cast("bigint").alias("orders_delivered_late"),
-    )
-    return agg.select(
-        "total_orders",
-        "orders_delivered_late",
-        rounded_ratio("orders_delivered_late", "total_orders", 5, factor=100).alias("percentage_late"),
+        aggregate_ratio("late_delivery_flag", "order_id", factor=100, places=5).alias("percentage_late"),
     )
 
 
@@ -82,16 +78,13 @@ def slowest_routes(clean: DataFrame, min_rows: int = 10, k: int = 10) -> DataFra
     (category, city) groups with the highest mean delivery days over
     delivered rows.  Row-weighted: an order with several joined rows counts
     several times in the mean and in the `min_rows` threshold."""
-    rows = clean.where((F.col("order_status") == DELIVERED) & F.col("delivery_time").isNotNull())
-    grouped = (
-        rows.groupBy("product_category_name", "customer_city")
-        .agg(F.sum("delivery_time").alias("days"), F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= min_rows)
-        .select(
-            "product_category_name",
-            "customer_city",
-            rounded_ratio("days", "n", 2).alias("average_delivery_days"),
-        )
+    rows = filter_not_null(filter_equals(clean, "order_status", DELIVERED), ["delivery_time"])
+    grouped = having(
+        rows,
+        ["product_category_name", "customer_city"],
+        [average("delivery_time", 2).alias("average_delivery_days")],
+        F.count(F.lit(1)),
+        lambda n: n >= min_rows,
     )
     return top_k(grouped, "average_delivery_days", k, ties=["product_category_name", "customer_city"])
 
@@ -110,8 +103,7 @@ def order_value_by_payment_type(clean: DataFrame) -> DataFrame:
     grouped = (
         filter_not_null(clean, ["payment_type"])
         .groupBy("payment_type")
-        .agg(F.sum("total_payment_value").alias("paid"), F.count_distinct("order_id").alias("orders"))
-        .select("payment_type", rounded_ratio("paid", "orders", 2).alias("average_order_value_usd"))
+        .agg(aggregate_ratio("total_payment_value", "order_id", places=2).alias("average_order_value_usd"))
     )
     return order_by(grouped, "average_order_value_usd", ascending=False, ties=["payment_type"])
 
