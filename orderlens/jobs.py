@@ -270,6 +270,14 @@ def customer_order_count_distribution(spark: SparkSession, source_dir: str) -> D
     return order_grain.customer_order_count_distribution(_clean(spark, source_dir))
 
 
+def seller_delivery_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_grain.seller_delivery_days(_clean(spark, source_dir))
+
+
+def monthly_payment_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_grain.monthly_payment_type_mix(_clean(spark, source_dir))
+
+
 def delivery_days_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return order_grain.delivery_days_by_state(_clean(spark, source_dir))
 

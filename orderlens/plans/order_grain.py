@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import accent_fold, month_label, rounded_ratio
@@ -108,6 +108,16 @@ def delivery_days_by_state(clean: DataFrame) -> DataFrame:
     )
 
 
+def seller_delivery_days(clean: DataFrame) -> DataFrame:
+    """`seller_id, orders, average_delivery_days`, each delivered order
+    weighted once per seller; an order with lines of two sellers counts for
+    both."""
+    keys = ["seller_id"]
+    return _mean_days(_delivered_tuples(clean, keys), keys).select(
+        "seller_id", "orders", rounded_ratio("days", "tuples", 2).alias("average_delivery_days")
+    )
+
+
 def delivery_days_median_by_category(clean: DataFrame) -> DataFrame:
     """Exact lower median of delivery days per category over distinct
     (category, order, days) tuples of delivered rows: the smallest value with
@@ -188,6 +198,35 @@ def monthly_order_value(clean: DataFrame) -> DataFrame:
     )
 
 
+def monthly_payment_type_mix(clean: DataFrame) -> DataFrame:
+    """Per purchase month and payment type: payments, total value and the
+    type's share of the month's payments and of its value in percent (2
+    places), each payment counted once.
+
+    The month totals are a window over the already aggregated (month, type)
+    rows, a handful per month, so no raw row is shuffled a second time.
+    """
+    month = month_label("order_purchase_timestamp").alias("purchase_month")
+    per_type = (
+        distinct_payments(filter_not_null(clean, ["payment_type"]), month)
+        .groupBy("purchase_month", "payment_type")
+        .agg(
+            F.count(F.lit(1)).alias("payments"),
+            F.sum("total_payment_value").cast("decimal(20,2)").alias("total_value"),
+        )
+        .withColumn("__cents", (F.col("total_value") * 100).cast("decimal(38,0)"))
+    )
+    in_month = Window.partitionBy("purchase_month")
+    return per_type.select(
+        "purchase_month",
+        "payment_type",
+        "payments",
+        "total_value",
+        rounded_ratio("payments", F.sum("payments").over(in_month), 2, factor=100).alias("payment_share"),
+        rounded_ratio("__cents", F.sum("__cents").over(in_month), 2, factor=100).alias("value_share"),
+    )
+
+
 def monthly_category_orders(clean: DataFrame) -> DataFrame:
     """Distinct orders per (purchase month, category), all statuses."""
     return clean.groupBy(
@@ -287,6 +326,13 @@ SELECT customer_state, count(DISTINCT order_id) AS orders, {_MEAN_DAYS_SQL} AS a
 FROM tuples GROUP BY 1"""
 )
 
+SELLER_DELIVERY_DAYS_SQL = over_clean(
+    _delivered_tuples_sql(["seller_id"])
+    + f"""
+SELECT seller_id, count(DISTINCT order_id) AS orders, {_MEAN_DAYS_SQL} AS average_delivery_days
+FROM tuples GROUP BY 1"""
+)
+
 DELIVERY_DAYS_MEDIAN_BY_CATEGORY_SQL = over_clean(
     _delivered_tuples_sql(["product_category_name"])
     + """
@@ -326,6 +372,22 @@ SELECT purchase_month, count(DISTINCT order_id) AS orders,
        {ratio_sql(cents_sql("sum(total_payment_value)"), "count(DISTINCT order_id)", 2)} AS average_order_value
 FROM pays GROUP BY 1""")
 
+MONTHLY_PAYMENT_TYPE_MIX_SQL = over_clean(f"""
+, pays AS (
+  SELECT DISTINCT {MONTH_SQL} AS purchase_month, order_id, payment_sequential, payment_type, total_payment_value
+  FROM clean WHERE payment_type IS NOT NULL
+), per_type AS (
+  SELECT purchase_month, payment_type, count(*) AS payments,
+         CAST(sum(total_payment_value) AS DECIMAL(20, 2)) AS total_value
+  FROM pays GROUP BY 1, 2
+)
+SELECT purchase_month, payment_type, payments, total_value,
+       {ratio_sql("CAST(payments AS HUGEINT) * 10000", "sum(payments) OVER (PARTITION BY purchase_month)", 2)}
+         AS payment_share,
+       {ratio_sql(cents_sql("total_value") + " * 10000",
+                  cents_sql("sum(total_value) OVER (PARTITION BY purchase_month)"), 2)} AS value_share
+FROM per_type""")
+
 MONTHLY_CATEGORY_ORDERS_SQL = over_clean(f"""
 SELECT {MONTH_SQL} AS purchase_month, product_category_name, count(DISTINCT order_id) AS orders
 FROM clean GROUP BY 1, 2""")

@@ -93,6 +93,24 @@ def test_order_grain_follow_ups(clean):
     ]
 
 
+def test_seller_delivery_days(clean):
+    # s1 ships o1 (3 days) and o3 (1 day); s2 ships o1 (3 days) and o2 (2
+    # days).  o1's six fan-out rows weigh once for each seller.
+    got = sorted(rows(order_grain.seller_delivery_days(clean)))
+    assert got == [("s1", 2, 2.0), ("s2", 2, 2.5)]
+
+
+def test_monthly_payment_type_mix(clean):
+    # January: credit_card 100.00 (o1, repeated over o1's rows) and 50.01
+    # (o2, typed in mixed case), voucher 20.00; February: wallet 30 and 40.
+    got = sorted(rows(order_grain.monthly_payment_type_mix(clean)))
+    assert got == [
+        ("2018-01", "credit_card", 2, Decimal("150.01"), 66.67, 88.24),
+        ("2018-01", "voucher", 1, Decimal("20.00"), 33.33, 11.76),
+        ("2018-02", "wallet", 2, Decimal("70.00"), 100.0, 100.0),
+    ]
+
+
 def test_reconciliation_and_checks(spark, shards):
     recon = {r.order_id: r.difference for r in jobs.order_payment_reconciliation(spark, shards).collect()}
     # o1 lines 120.00 vs payments 120.00 balance; o7 has lines but no payment.
