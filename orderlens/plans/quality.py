@@ -110,12 +110,26 @@ def duplicate_key_report(entities: Entities) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _unmatched(left: DataFrame, right: DataFrame, key: str, name: str) -> DataFrame:
-    """(metric, value): rows of `left` whose `key` finds no equal non-NULL key
-    in `right`.  A left anti join keeps NULL keys, which never match."""
-    keys = right.select(key).where(F.col(key).isNotNull()).distinct()
-    return left.select(key).join(keys, key, "left_anti").agg(
-        F.lit(name).alias("metric"), F.count(F.lit(1)).alias("value")
+def _unmatched_counts(key: str, sides: dict[str, DataFrame], losses: dict[str, tuple[str, str]]) -> DataFrame:
+    """One row of loss counts for the entities in `sides` that join on `key`.
+
+    `losses` maps a metric to (side, other side): the rows of the side whose
+    `key` finds no equal non-NULL key in the other side.  All sides are read
+    once and shuffled once, as map-side pre-aggregated (key, rows per side)
+    counts, so a hot key costs one partial count per task instead of its rows.
+    """
+    names = list(sides)
+    tagged = [
+        df.select(F.col(key).alias("__key"), *[F.lit(int(n == name)).alias(n) for n in names])
+        for name, df in sides.items()
+    ]
+    per_key = reduce(DataFrame.unionByName, tagged).groupBy("__key").agg(*[F.sum(n).alias(n) for n in names])
+    unmatched = F.col("__key").isNull()
+    return per_key.agg(
+        *[
+            F.coalesce(F.sum(F.when(unmatched | (F.col(other) == 0), F.col(side))), F.lit(0)).alias(metric)
+            for metric, (side, other) in losses.items()
+        ]
     )
 
 
@@ -130,20 +144,36 @@ JOIN_LOSS_METRICS = (
 
 
 def join_loss_summary(entities: Entities) -> DataFrame:
-    """One row: rows each inner join of the master table loses, by cause."""
+    """One row: rows each inner join of the master table loses, by cause.
+
+    The three join keys (customer, order, product) take one shuffle each; the
+    order side is counted against lines and payments in the same pass.
+    """
     e = entities
     parts = [
-        _unmatched(e.orders, e.customers, "customer_id", "orders_without_customer"),
-        _unmatched(e.orders, e.items, "order_id", "orders_without_items"),
-        _unmatched(e.orders, e.payments, "order_id", "orders_without_payments"),
-        _unmatched(e.items, e.orders, "order_id", "items_without_order"),
-        _unmatched(e.items, e.products, "product_id", "items_without_product"),
-        _unmatched(e.payments, e.orders, "order_id", "payments_without_order"),
+        _unmatched_counts(
+            "customer_id",
+            {"orders": e.orders, "customers": e.customers},
+            {"orders_without_customer": ("orders", "customers")},
+        ),
+        _unmatched_counts(
+            "order_id",
+            {"orders": e.orders, "items": e.items, "payments": e.payments},
+            {
+                "orders_without_items": ("orders", "items"),
+                "orders_without_payments": ("orders", "payments"),
+                "items_without_order": ("items", "orders"),
+                "payments_without_order": ("payments", "orders"),
+            },
+        ),
+        _unmatched_counts(
+            "product_id",
+            {"items": e.items, "products": e.products},
+            {"items_without_product": ("items", "products")},
+        ),
     ]
-    long = reduce(DataFrame.unionByName, parts)
-    return long.agg(
-        *[F.max(F.when(F.col("metric") == m, F.col("value"))).cast("bigint").alias(m) for m in JOIN_LOSS_METRICS]
-    )
+    wide = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return wide.agg(*[F.max(m).cast("bigint").alias(m) for m in JOIN_LOSS_METRICS])
 
 
 def invalid_time_values(source: str, raw_orders: DataFrame) -> DataFrame:
