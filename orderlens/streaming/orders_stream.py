@@ -96,6 +96,7 @@ def latest_snapshot(spark: SparkSession, target: StreamTarget) -> DataFrame:
     """The rows of the newest complete snapshot (without `batch_id`)."""
     snaps = spark.read.parquet(target.output)
     newest = snaps.agg(F.max("batch_id").alias("batch_id"))
+    # A global aggregate is exactly one row, so broadcasting it is bounded.
     latest = snaps.join(F.broadcast(newest), "batch_id")
     return latest.drop("batch_id").distinct()
 
