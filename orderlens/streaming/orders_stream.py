@@ -20,6 +20,11 @@ batch.  Re-running a batch after a failure appends identical rows for the
 same id, which the reader collapses, so the output is exactly-once.  The
 clean rows themselves go to Spark's file sink, which is exactly-once by its
 own commit log.
+
+Each micro-batch joins the whole static tables, so the cost of a batch grows
+with them, not with the batch.  On large tables, trigger less often with
+more files per batch (`max_files_per_trigger`), so that every scan of the
+static side serves more arriving orders.
 """
 
 from __future__ import annotations
