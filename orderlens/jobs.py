@@ -270,6 +270,10 @@ def customer_order_count_distribution(spark: SparkSession, source_dir: str) -> D
     return order_grain.customer_order_count_distribution(_clean(spark, source_dir))
 
 
+def state_late_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_grain.state_late_rate(_clean(spark, source_dir))
+
+
 def seller_delivery_days(spark: SparkSession, source_dir: str) -> DataFrame:
     return order_grain.seller_delivery_days(_clean(spark, source_dir))
 

@@ -164,6 +164,11 @@ def seller_late_rate(clean: DataFrame) -> DataFrame:
     return late_rate(clean, ["seller_id"])
 
 
+def state_late_rate(clean: DataFrame) -> DataFrame:
+    """Per customer state: delivered orders, late orders, late percentage."""
+    return late_rate(clean, ["customer_state"])
+
+
 def category_late_rate(clean: DataFrame) -> DataFrame:
     """Per category: delivered orders, late orders, late percentage."""
     return late_rate(clean, ["product_category_name"])
@@ -352,6 +357,7 @@ LATE_RATE_BY_ROUTE_SQL = _late_rate_sql(
 )
 SELLER_LATE_RATE_SQL = _late_rate_sql(["seller_id"])
 CATEGORY_LATE_RATE_SQL = _late_rate_sql(["product_category_name"])
+STATE_LATE_RATE_SQL = _late_rate_sql(["customer_state"])
 
 APPROVAL_DELAY_BY_PAYMENT_TYPE_SQL = over_clean(f"""
 , per_order AS (

@@ -100,6 +100,12 @@ def test_seller_delivery_days(clean):
     assert got == [("s1", 2, 2.0), ("s2", 2, 2.5)]
 
 
+def test_state_late_rate(clean):
+    # Delivered orders: o1 (late) and o2 in PE, o3 in 'pe' lowercased to the
+    # same state; o4 is canceled.
+    assert rows(order_grain.state_late_rate(clean)) == [("pe", 3, 1, 33.33333)]
+
+
 def test_monthly_payment_type_mix(clean):
     # January: credit_card 100.00 (o1, repeated over o1's rows) and 50.01
     # (o2, typed in mixed case), voucher 20.00; February: wallet 30 and 40.

@@ -84,6 +84,7 @@ CASES = {
     ),
     "delivery_days_by_state": (jobs.delivery_days_by_state, order_grain.DELIVERY_DAYS_BY_STATE_SQL),
     "seller_delivery_days": (jobs.seller_delivery_days, order_grain.SELLER_DELIVERY_DAYS_SQL),
+    "state_late_rate": (jobs.state_late_rate, order_grain.STATE_LATE_RATE_SQL),
     "monthly_payment_type_mix": (jobs.monthly_payment_type_mix, order_grain.MONTHLY_PAYMENT_TYPE_MIX_SQL),
     "delivery_days_median_by_category": (
         jobs.delivery_days_median_by_category,
