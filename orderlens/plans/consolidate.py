@@ -8,15 +8,19 @@ calendar times become NULL while the row is kept.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens import schemas
 from orderlens.functions.sql_text import ident
 from orderlens.functions.temporal import parse_date_text_sql, parse_timestamp_text_sql
-from orderlens.functions.text import null_if_marker_sql
+from orderlens.functions.text import NULL_MARKERS, null_if_marker_sql
 from orderlens.operators.union import union_all_aligned, union_all_padded
 from orderlens.sources.shards import read_entity, read_shard
 
@@ -75,6 +79,29 @@ def consolidate_payments(payments_a: DataFrame, payments_b: DataFrame) -> DataFr
     return normalize_text_columns(union_all_aligned([payments_a, payments_b], cols))
 
 
+# Raw columns that the master table carries under another name.
+MASTER_NAMES = {"price": "item_price", "payment_value": "total_payment_value"}
+
+
+def require_present(raw: DataFrame, present: Collection[str]) -> DataFrame:
+    """Raw rows that can give a non-NULL value in each master column named in
+    `present`: the raw value is not NULL and, for text, not a NULL marker.
+
+    These are plain comparisons of stored columns, so Parquet receives them
+    as pushed filters and can skip row groups.  They are necessary, not
+    sufficient (a present but unparseable time still becomes NULL), so the
+    clean filter stays in the plan after them.
+    """
+    conds = []
+    for f in raw.schema.fields:
+        if MASTER_NAMES.get(f.name, f.name) in present:
+            cond = F.col(f.name).isNotNull()
+            if isinstance(f.dataType, T.StringType):
+                cond = cond & ~F.col(f.name).isin(*NULL_MARKERS)
+            conds.append(cond)
+    return raw.where(reduce(and_, conds)) if conds else raw
+
+
 @dataclass(frozen=True)
 class Entities:
     """The five consolidated entities."""
@@ -86,19 +113,30 @@ class Entities:
     payments: DataFrame
 
 
-def load_entities(spark: SparkSession, source_dir: str) -> Entities:
+def load_entities(spark: SparkSession, source_dir: str, present: Collection[str] = ()) -> Entities:
     """Read the ten shards under `source_dir` and consolidate them.
 
     Entities whose shards share a schema are read as one scan of both files;
     the order shards differ in width and are padded and unioned by name.
+
+    `present` names master columns that the caller requires to be non-NULL
+    after joining the entities into the master table; rows that cannot meet
+    that are dropped at the scan (`require_present`).  The entities are then
+    fit only for that use.  A name shared by two entities is always a join
+    key of the master's inner equi-joins, where a NULL key never matches, so
+    dropping by it on every side that has it loses no master row.
     """
-    orders_a, orders_b = read_shard(spark, source_dir, "orders_a"), read_shard(spark, source_dir, "orders_b")
+    def read(name: str) -> DataFrame:
+        one_shard = name in ("orders_a", "orders_b")
+        raw = read_shard(spark, source_dir, name) if one_shard else read_entity(spark, source_dir, name)
+        return require_present(raw, present)
+
     return Entities(
-        orders=consolidate_orders(orders_a, orders_b),
-        customers=normalize_text_columns(read_entity(spark, source_dir, "customers")),
-        items=normalize_text_columns(read_entity(spark, source_dir, "order_items")),
-        products=normalize_text_columns(read_entity(spark, source_dir, "products")),
-        payments=normalize_text_columns(read_entity(spark, source_dir, "payments")),
+        orders=consolidate_orders(read("orders_a"), read("orders_b")),
+        customers=normalize_text_columns(read("customers")),
+        items=normalize_text_columns(read("order_items")),
+        products=normalize_text_columns(read("products")),
+        payments=normalize_text_columns(read("payments")),
     )
 
 

@@ -20,8 +20,15 @@ def master_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_table(spark: SparkSession, source_dir: str, profile: str = "strict", lowercase: bool = True) -> DataFrame:
-    """The 25-column clean table built from the shards under `source_dir`."""
-    return build_clean(master_table(spark, source_dir), profile=profile, lowercase=lowercase)
+    """The 25-column clean table built from the shards under `source_dir`.
+
+    The profile's required columns are also checked on the raw shards, so
+    the Parquet scans skip what the clean filter would remove anyway.
+    """
+    if profile not in schemas.REQUIRED_BY_PROFILE:
+        raise ValueError(f"unknown profile {profile!r}; use 'strict' or 'core'")
+    entities = load_entities(spark, source_dir, present=schemas.REQUIRED_BY_PROFILE[profile])
+    return build_clean(master_from_entities(entities), profile=profile, lowercase=lowercase)
 
 
 # Reference SQL (DuckDB dialect) for the master and clean tables, used to

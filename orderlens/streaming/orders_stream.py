@@ -34,6 +34,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens import schemas
 from orderlens.functions import month_label, rounded_ratio
 from orderlens.operators.joins import build_master
 from orderlens.plans.clean import DELIVERED, build_clean
@@ -77,7 +78,7 @@ def clean_stream(
 ) -> DataFrame:
     """Clean rows (strict profile, lowercased) of streamed orders joined to
     the entity tables under `source_dir`."""
-    e = load_entities(spark, source_dir)
+    e = load_entities(spark, source_dir, present=schemas.STRICT_REQUIRED)
     orders = order_stream(spark, stream_dir or source_dir, max_files_per_trigger)
     return build_clean(build_master(orders, e.customers, e.items, e.products, e.payments))
 

@@ -53,3 +53,19 @@ def test_clean_plan_drops_padded_shard_and_prunes(spark):
         assert "order_estimated_delivery_date" not in line
         assert "product_weight_g" not in line
         assert "payment_installments" not in line
+
+
+def test_clean_filter_reaches_parquet_scans(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        df = jobs.top_cities(spark, scale_dir("sf0.001"))
+        pushed = [line for line in plan_text(df).splitlines() if "PushedFilters" in line]
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert len(pushed) == 5
+    for line in pushed:
+        filters = line.split("PushedFilters: ", 1)[1]
+        assert filters.startswith("[IsNotNull(")
+    text = "\n".join(pushed)
+    for column in ("order_id", "customer_city", "product_category_name", "seller_id"):
+        assert f"Not(In({column}, [,NULL,\\N]))" in text
