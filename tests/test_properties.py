@@ -10,6 +10,7 @@ from orderlens.operators.joins import build_master
 from orderlens.plans import order_grain, reports
 from orderlens.plans.clean import build_clean
 from orderlens.plans.consolidate import load_entities
+from orderlens.plans.master import clean_table, master_table
 from tests.conftest import scale_dir
 from tests.oracle import bag
 
@@ -78,3 +79,12 @@ def test_group_size_threshold_counts_rows(spark):
     df = spark.createDataFrame(rows, "product_category_name string, customer_city string, order_status string, delivery_time int")
     got = [tuple(r) for r in reports.slowest_routes(df).collect()]
     assert got == [("toys", "natal", 3.0)]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+@pytest.mark.parametrize("profile", ["strict", "core"])
+def test_scan_predicates_remove_only_rows_the_clean_filter_removes(spark, folder, profile):
+    source = scale_dir(folder)
+    pushed = clean_table(spark, source, profile)
+    plain = build_clean(master_table(spark, source), profile)
+    assert bag(pushed.collect()) == bag(plain.collect())
