@@ -40,12 +40,15 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "late_rate_by_route": order_grain.late_rate_by_route,
     "seller_late_rate": order_grain.seller_late_rate,
     "category_late_rate": order_grain.category_late_rate,
+    "state_late_rate": order_grain.state_late_rate,
     "approval_delay_by_payment_type": order_grain.approval_delay_by_payment_type,
     "monthly_order_value": order_grain.monthly_order_value,
+    "monthly_payment_type_mix": order_grain.monthly_payment_type_mix,
     "monthly_category_orders": order_grain.monthly_category_orders,
     "customer_order_summary": order_grain.customer_order_summary,
     "customer_order_count_distribution": order_grain.customer_order_count_distribution,
     "delivery_days_by_state": order_grain.delivery_days_by_state,
+    "seller_delivery_days": order_grain.seller_delivery_days,
     "delivery_days_median_by_category": order_grain.delivery_days_median_by_category,
     "approx_monthly_distinct_orders": approx.approx_monthly_distinct_orders,
     "approx_distinct_customers_by_state": approx.approx_distinct_customers_by_state,
