@@ -6,12 +6,14 @@ class.  A class is verified as a token-group matrix: its members are cut into
 small groups, each group keeps the union of its members' shingles, and a text
 is compared with the members of a group only if its overlap with the union is
 large enough for any of them to be similar.  The verified similarities are
-exact.  With 40 sketches of 8 hashes, a pair at similarity 0.85 shares none
-with a probability of 3 in a million, and more similar pairs even less often.
+exact.  The number of sketches follows the wanted similarity, so that a pair at
+the limit shares none with a probability of 3 in a million, and more similar
+pairs even less often.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +26,7 @@ from orderlens.llm.stored import stored
 from orderlens.llm.tiles import deal_tiles, stars, tile_pairs
 from orderlens.llm.word_arrays import BASE, U64, mix, powers, signed, text_slices
 
-SKETCHES, SKETCH_HASHES = 40, 8
+SKETCH_HASHES, MISSED = 8, 3e-6
 GROUP, TILE, COLUMNS = 16, 192, 4096
 
 
@@ -49,8 +51,8 @@ def sketches(shingles: np.ndarray, factors: np.ndarray, offsets: np.ndarray) ->
     least = np.full(len(factors), 2**32 - 1, dtype=np.uint32)
     for first in range(0, len(short), 256):
         np.minimum(least, (factors[:, None] * short[None, first : first + 256] + offsets[:, None]).min(axis=1), out=least)
-    rows = least.astype(U64).reshape(SKETCHES, SKETCH_HASHES)
-    return mix((mix(rows) * powers(BASE, SKETCH_HASHES)).sum(axis=1, dtype=U64) + np.arange(SKETCHES, dtype=U64))
+    rows = least.astype(U64).reshape(-1, SKETCH_HASHES)
+    return mix((mix(rows) * powers(BASE, SKETCH_HASHES)).sum(axis=1, dtype=U64) + np.arange(len(rows), dtype=U64))
 
 
 def similar_pairs(sets: list[np.ndarray], pairs: np.ndarray, percent: int) -> np.ndarray:
@@ -95,9 +97,9 @@ def similar_text_classes(rows: DataFrame, row_id: str, text: str, shingle_words:
     that is not NULL.  Only these two columns are read.
     """
     slim = rows.select(F.col(row_id).alias("id"), F.col(text).alias("text"))
-    rng = np.random.default_rng(20)
-    factors = rng.integers(0, 2**31, SKETCHES * SKETCH_HASHES).astype(np.uint32) * 2 + 1
-    offsets = rng.integers(0, 2**32, SKETCHES * SKETCH_HASHES).astype(np.uint32)
+    rng, n_sketches = np.random.default_rng(20), math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** SKETCH_HASHES))
+    factors = rng.integers(0, 2**31, n_sketches * SKETCH_HASHES).astype(np.uint32) * 2 + 1
+    offsets = rng.integers(0, 2**32, n_sketches * SKETCH_HASHES).astype(np.uint32)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,7 +112,7 @@ def similar_text_classes(rows: DataFrame, row_id: str, text: str, shingle_words:
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(signed(np.array([s.sum(dtype=U64) for s in sets], dtype=U64))),
                         pa.array(signed(np.array([mix(s).sum(dtype=U64) for s in sets], dtype=U64))),
-                        pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * SKETCHES, pa.int32()), pa.array(signed(marks))),
+                        pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * n_sketches, pa.int32()), pa.array(signed(marks))),
                     ],
                     ["id", "n_shingles", "sum_a", "sum_b", "sketches"],
                 )
