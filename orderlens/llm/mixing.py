@@ -128,10 +128,17 @@ def find_thresholds(slim: DataFrame, sources: list[str | None], budgets: list[fl
 
 def mix_documents(spark, sf_dir: str) -> DataFrame:
     """Mix all documents by words; sources by name weigh 1, 2, 3 and so on in turn."""
-    mixed = mix_texts(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    mixed = mix_sources(
+        spark.read.parquet(f"{sf_dir}/documents.parquet"), "doc_id", "source", word_count("text"), rising_weights
+    )
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
 
 
-def mix_texts(documents: DataFrame) -> DataFrame:
-    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
-    return mix_sources(documents, "doc_id", "source", words, lambda names: [1.0 + i % 3 for i in range(len(names))])
+def word_count(text: str) -> Column:
+    """Words separated by the space and the characters 0x09-0x0D; a NULL text has none."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+
+
+def rising_weights(sources: list[str | None]) -> list[float]:
+    """Weights 1, 2, 3, 1, 2, 3 and so on."""
+    return [1.0 + i % 3 for i in range(len(sources))]

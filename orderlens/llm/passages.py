@@ -79,9 +79,9 @@ def repeated_passages(rows: DataFrame, row_id: str, text: str, window: int = 35,
     A window counts as repeated if its words also start anywhere else, in the
     same text or another; this is judged on the input.  The words that stay
     keep the white space before them.  NULL and empty texts have no words;
-    texts shorter than a window stay as they are.  `row_id` must be unique:
-    equal ids are treated as one text's coordinates, so give repeated rows ids
-    of their own.  Columns other than these two are not read.
+    texts shorter than a window stay as they are.  Rows with equal `row_id` must
+    have equal texts, such as repeated rows; a struct with a hash of the text
+    makes sure of it.  Columns other than these two are not read.
     """
     slim = rows.select(F.col(row_id).alias("row_id"), F.col(text).alias("text"))
     kind = dict(slim.dtypes)["row_id"]
@@ -216,6 +216,8 @@ def without(words, covered: np.ndarray) -> pa.Array:
 
 def cut_documents(spark, sf_dir: str) -> DataFrame:
     """Words removed from all documents, and a digest of the words that stay."""
-    kept = repeated_passages(spark.read.parquet(f"{sf_dir}/documents.parquet"), "doc_id", "text")
+    documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    rows = documents.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row"), "text")
+    kept = repeated_passages(rows, "row", "text")
     one_space = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2(one_space, 256).alias("kept_sha256"))
+    return kept.select("row.doc_id", "n_words", "n_removed", F.sha2(one_space, 256).alias("kept_sha256"))
