@@ -37,7 +37,7 @@ def bounded_ring(loads: pd.DataFrame, shards: int, virtual_nodes: int, slack: fl
     """
     places = ring_arc(np.arange(shards * virtual_nodes))
     order = np.argsort(places, kind="stable")
-    points, owners = places[order], order % shards
+    points, owners = places[order], order // virtual_nodes
     capacity = loads["load"].sum() / shards * (1 + slack)
     filled = np.zeros(shards)
     loads = loads.sort_values(["load", "arc", "part"], ascending=[False, True, True], ignore_index=True)
