@@ -2,11 +2,17 @@
 
 Texts with equal shingle sets are one representative.  Representatives that
 share a sketch (a hash of several minimum hashes) belong to one candidate
-class.  A class is verified as a token-group matrix: its members are cut into
-small groups, each group keeps the union of its members' shingles, and a text
-is compared with the members of a group only if its overlap with the union is
-large enough for any of them to be similar.  The verified similarities are
-exact.  The number of sketches follows the wanted similarity, so that a pair at
+class.  Blocks of a class are verified as a token-group matrix: their members
+are cut into small groups, each group keeps the union of its members' shingles,
+and a text is compared with the members of a group only if its overlap with the
+union is large enough for any of them to be similar.  The verified
+similarities are exact.
+
+Most of a large class is linked after its blocks are compared inside, then
+representatives of what they linked, and so on.  Only texts that these rounds
+leave apart although they share a sketch are compared pair by pair.
+
+The number of sketches follows the wanted similarity, so that a pair at
 the limit shares none with a probability of 3 in a million, and more similar
 pairs even less often.
 """
@@ -23,7 +29,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected_components
 from orderlens.llm.stored import stored
-from orderlens.llm.tiles import deal_tiles, stars, tile_pairs
+from orderlens.llm.tiles import deal_blocks, deal_tiles, stars, tile_pairs
 from orderlens.llm.word_arrays import BASE, U64, mix, powers, signed, text_slices
 
 SKETCH_HASHES, MISSED = 8, 3e-6
@@ -123,7 +129,7 @@ def similar_text_classes(rows: DataFrame, row_id: str, text: str, shingle_words:
     same_set = ["n_shingles", "sum_a", "sum_b"]
     classes = sketched.where("n_shingles > 0").groupBy(same_set).agg(F.min_by("sketches", "id").alias("sketches"), F.min("id").alias("first_id"))
     first_ids = stored(classes, "equal_sets")
-    links = verified_links(slim, candidate_classes(first_ids), shingle_words, percent)
+    links = verified_links(slim, first_ids, shingle_words, percent)
     components = connected_components(links)
     return (
         sketched.drop("sketches")
@@ -140,18 +146,53 @@ def candidate_classes(first_ids: DataFrame) -> DataFrame:
     return connected_components(marks.join(leads, "sketch").select("id", "lead"), "id", "lead")
 
 
-def verified_links(texts: DataFrame, candidates: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect exactly the candidates that similar pairs connect."""
-    candidates = stored(candidates, "candidates")
-    sizes = candidates.groupBy("component_id").agg(F.count(F.lit(1)).alias("n"))
-    packs = candidates.count() // 100 + 1  # small classes share a tile
-    small = F.col("n") <= TILE // 3
-    packed = candidates.join(sizes, "component_id").select(
-        "id",
-        small.alias("small"),
-        F.when(small, F.pmod(F.xxhash64("component_id"), F.lit(packs))).otherwise(F.col("component_id")).alias("pack"),
+def verified_links(texts: DataFrame, first_ids: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect exactly the texts that similar pairs connect."""
+    candidates = stored(candidate_classes(first_ids), "candidates")
+    # The candidates grow with the data, so they are never broadcast; the texts move once.
+    texts = stored(texts.join(candidates.select("id").hint("merge"), "id"), "candidate_texts")
+
+    def compare(tiles: DataFrame) -> DataFrame:
+        return stored(compare_tiles(texts, tiles, shingle_words, percent), "text_links")
+
+    apart, n, before = candidates, candidates.count(), None
+    links = texts.sparkSession.createDataFrame([], "a long, b long")
+    while n and (before is None or n < before / 2):
+        found = compare(deal_blocks(packed(apart, n), ["small", "pack"], "id", TILE))
+        links = links.union(found)
+        apart = stored(apart.join(found.select(F.col("a").alias("id")), "id", "left_anti"), "apart")
+        n, before = apart.count(), n
+    return links.union(compare(open_tiles(candidates, first_ids, connected_components(links))))
+
+
+def packed(members: DataFrame, n: int) -> DataFrame:
+    """Pack small classes together, so that they share a tile: id, small, pack and what else `members` has."""
+    sizes = members.groupBy("component_id").agg(F.count(F.lit(1)).alias("class_size"))
+    small = F.col("class_size") <= TILE // 3
+    pack = F.when(small, F.pmod(F.xxhash64("component_id"), F.lit(n // 100 + 1))).otherwise(F.col("component_id"))
+    several = sizes.where("class_size > 1")
+    return members.join(several, "component_id").withColumns({"small": small, "pack": pack}).drop("component_id", "class_size")
+
+
+def open_tiles(candidates: DataFrame, first_ids: DataFrame, linked: DataFrame) -> DataFrame:
+    """Tiles for texts that share a sketch but aren't linked yet."""
+    parts = candidates.join(linked.withColumnRenamed("component_id", "part"), "id", "left").withColumn("part", F.coalesce("part", "id"))
+    several = parts.groupBy("component_id").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
+    parts = stored(parts.join(several.select("component_id"), "component_id"), "parts")
+    marks = parts.join(first_ids.select(F.col("first_id").alias("id"), "sketches"), "id").select(
+        "id", "part", F.explode("sketches").alias("sketch")
     )
-    tiles = deal_tiles(packed, ["small", "pack"], "id", TILE)
+    mixed = marks.groupBy("sketch").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
+    wanted = marks.join(mixed.select("sketch"), "sketch").select("id").distinct()
+    members = stored(parts.join(wanted, "id"), "open_texts")
+    sizes = members.groupBy("component_id", "part").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("component_id").agg(F.max_by("part", F.struct("n", "part")).alias("largest"))
+    members = members.join(largest, "component_id").select("id", "component_id", (F.col("part") == F.col("largest")).alias("in_largest"))
+    return deal_tiles(packed(members, members.count()), ["small", "pack"], "id", TILE, F.col("in_largest") & ~F.col("small"))
+
+
+def compare_tiles(texts: DataFrame, tiles: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect what the similar pairs of each tile connect."""
     places = tiles.groupBy("id", "small", "pack", "block").agg(F.collect_list(F.struct("low", "high")).alias("tiles"))
     dealt = (
         texts.join(places, "id")

@@ -4,28 +4,46 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def deal_tiles(members: DataFrame, group: list[str], member: str, most: int) -> DataFrame:
+def deal_blocks(members: DataFrame, group: list[str], member: str, most: int) -> DataFrame:
+    """Deal each group's members to blocks of about `most`, each a tile of its own.
+
+    Every member is in one tile, so most pairs of a large group are not covered.
+    """
+    sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
+    block = F.pmod(F.xxhash64(member, F.lit("block")), F.ceil(F.col("group_size") / most)).cast("int")
+    return members.join(sizes, group).select(member, *group, *(block.alias(x) for x in ("block", "low", "high")))
+
+
+def deal_tiles(members: DataFrame, group: list[str], member: str, most: int, settled: Column | None = None) -> DataFrame:
     """Deal each group's members to tiles that cover every pair once.
 
     A group of up to about `most` members is one tile.  A larger one is cut
     into blocks, and each pair of blocks is a tile, so that no task holds a
     whole large group.  Adds `block` (the member's), `low` and `high` (the
     tile's blocks); a tile with low = high compares its block with itself, any
-    other one block with the other.  Groups of one member are dropped.
+    other one block with the other.  Groups of one member are dropped.  Members
+    that are `settled` need no comparison with each other and get none, so a
+    group that is nearly all settled takes few tiles.
     """
-    sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
-    blocks = F.ceil(F.col("group_size") / most).cast("int")
+    members = members.withColumn("settled", F.lit(False) if settled is None else settled)
+    sizes = (
+        members.groupBy(group)
+        .agg(F.count(F.lit(1)).alias("group_size"), F.count_if(~F.col("settled")).alias("open"))
+        .where("group_size > 1 and open > 0")
+    )
+    first, rest = (F.ceil(n / most).cast("int") for n in (F.col("open"), F.col("group_size") - F.col("open")))
+    number = F.xxhash64(member, F.lit("block"))
     return (
         members.join(sizes, group)
-        .withColumn("block", F.pmod(F.xxhash64(member, F.lit("block")), blocks).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("block", F.when(F.col("settled"), first + F.pmod(number, F.greatest(rest, F.lit(1)))).otherwise(F.pmod(number, first)).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(F.col("settled"), first - 1).otherwise(first + rest - 1))))
         .withColumn("low", F.least("block", "other"))
         .withColumn("high", F.greatest("block", "other"))
-        .drop("other", "group_size")
+        .drop("other", "group_size", "open", "settled")
     )
 
 
