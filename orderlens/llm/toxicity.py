@@ -55,17 +55,16 @@ def learn_terms(texts: list[str], toxic: list[bool], most_terms: int = 200) -> l
     chosen one by one, each for the toxic texts that those before it leave;
     then come all others that no chosen stem covers, by their evidence.
     """
-    is_letter, found = letter_table(), {True: [], False: []}
-    for i in without_near_copies(texts):
-        found[toxic[i]].append(words_of(texts[i], is_letter))
-    with_stems = [words | {w[:n] + "*" for w in words for n in STEMS if len(w) >= n} for words in found[True]]
+    is_letter, chosen = letter_table(), without_near_copies(texts)
+    found = [words_of(texts[i], is_letter) for i in chosen if toxic[i]]
+    with_stems = [words | {w[:n] + "*" for w in words for n in STEMS if len(w) >= n} for words in found]
     seen = Counter(x for features in with_stems for x in features)
     seen = Counter({x: n for x, n in seen.items() if n >= LEAST_TEXTS})
     heads, clean = {x[:3] for x in seen}, Counter()
-    for words in found[False]:
-        words = [w for w in words if w[:3] in heads]
+    for i in (i for i in chosen if not toxic[i]):
+        words = [w for w in words_of(texts[i], is_letter) if w[:3] in heads]
         clean.update({w for w in words if w in seen} | {s for w in words for n in STEMS if (s := w[:n] + "*") in seen})
-    n_toxic, n_clean = len(found[True]), len(found[False])
+    n_toxic, n_clean = len(found), len(chosen) - len(found)
 
     def evidence(x: str) -> float:
         a, b = seen[x], clean[x]
@@ -91,8 +90,8 @@ def learn_terms(texts: list[str], toxic: list[bool], most_terms: int = 200) -> l
         if len(terms) < most_terms and not wider and not any(t[-1] == "*" and x.startswith(t[:-1]) for t in terms):
             terms.append(x)
     weight = {x: (seen[x] + 1) / (seen[x] + clean[x] + 1.02) for x in terms}
-    chosen = [Term(x.rstrip("*"), x[-1] == "*", 0, weight[x]) for x in terms]
-    return allow_misspelling(chosen, [t for t, label in zip(texts, toxic) if not label], is_letter)
+    learned = [Term(x.rstrip("*"), x[-1] == "*", 0, weight[x]) for x in terms]
+    return allow_misspelling(learned, [t for t, label in zip(texts, toxic) if not label], is_letter)
 
 
 def allow_misspelling(terms: list[Term], clean: list[str], is_letter: np.ndarray) -> list[Term]:
@@ -138,7 +137,7 @@ class ToxicityModel:
         return np.maximum(np.maximum(plain, quoted * self.quote_weight), self.rest)
 
 
-def learn_toxicity(labelled: DataFrame, text: str, toxic: Column, most_texts: int = 8_000, most_bytes: int = 20_000) -> ToxicityModel:
+def learn_toxicity(labelled: DataFrame, text: str, toxic: Column, most_texts: int = 6_000, most_bytes: int = 20_000) -> ToxicityModel:
     """Fit a model on a random sample of the labelled rows.
 
     The sample holds about `most_texts` rows, none with a text above `most_bytes`
