@@ -161,7 +161,8 @@ class QualityModel:
         if not self.known:  # nothing to tell apart: every text is as good as the labels say
             self.only = float(good[labelled].max(initial=1 - len(labelled[:1])))
             return
-        held, fitted = labelled[::4], np.delete(labelled, np.s_[::4])
+        shuffled = np.random.default_rng(1).permutation(labelled)
+        held, fitted = shuffled[::4], np.delete(shuffled, np.s_[::4])
         views = [(self.content, content, None), (self.metadata, layout, names)]
         guesses = [np.where(np.isin(np.arange(len(good)), fitted), good, -1) for _ in views]
         for _ in range(rounds):
