@@ -22,9 +22,7 @@ def round_half_up(c: Column | str, places: int = 0) -> Column:
 
 def scale_value(c: Column | str, times: int = 1, per: int = 1) -> Column:
     """c * times / per in decimal; NULL when per is 0."""
-    value = _col(c).cast("decimal(38,20)")
-    if times != 1:
-        value = (_col(c).cast("decimal(38,0)") * F.lit(times)).cast("decimal(38,20)")
+    value = (_col(c).cast("decimal(27,10)") * F.lit(times).cast("decimal(10,0)")).cast("decimal(38,20)")
     return F.try_divide(value, F.lit(per).cast("decimal(18,0)"))
 
 

@@ -14,9 +14,9 @@ from orderlens.functions.sql_text import ident, sql_string
 from orderlens.functions.text import null_if_marker_sql
 
 # Accepted shapes: 'YYYY-MM-DD HH:MM:SS' with optional fractional seconds, and
-# a date 'YYYY-MM-DD' optionally followed by such a time part.
-TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
-DATE_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d{1,9})?)?$"
+# a date 'YYYY-MM-DD' optionally followed by a time of day, also without seconds.
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
+DATE_TEXT = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?\z"
 
 
 def _col(c: Column | str) -> Column:

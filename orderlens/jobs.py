@@ -92,7 +92,7 @@ def clean_table_core_build(spark: SparkSession, source_dir: str) -> DataFrame:
 def master_csv_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the master table as CSV and reload it with the declared schema."""
     path = csv_export(master_table(spark, source_dir), new_run_path(spark, "master_csv"))
-    return csv_load(spark, path, schemas.MASTER)
+    return csv_load(spark, path, schemas.MASTER, multi_line=True)  # city names are free text
 
 
 def report_suite_run(spark: SparkSession, source_dir: str) -> DataFrame:

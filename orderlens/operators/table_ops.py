@@ -52,20 +52,23 @@ def retype_column(df: DataFrame, name: str, dtype: T.DataType | str) -> DataFram
 
 def update_columns(df: DataFrame, assignments: dict[str, Column]) -> DataFrame:
     """Overwrite columns in every row, each cast to the column's existing
-    type.  Every right-hand side sees the original row; unknown names fail."""
+    type.  Assignments apply from left to right, so a right-hand side sees the
+    columns already overwritten; unknown names fail."""
     return update_where(df, assignments, None)
 
 
 def update_where(df: DataFrame, assignments: dict[str, Column], cond: Column | None) -> DataFrame:
     """Overwrite columns where `cond` holds; other rows keep their values.
-    A NULL condition leaves the row unchanged."""
+    A NULL condition leaves the row unchanged.  The condition sees the old row,
+    each right-hand side the columns already overwritten."""
     _require(df, assignments)
     types = {f.name: f.dataType for f in df.schema.fields}
-    new = {}
+    chosen = "_chosen_" + "_".join(df.columns)
+    updated = df if cond is None else df.withColumn(chosen, cond)
     for name, expr in assignments.items():
         value = expr.cast(types[name])
-        new[name] = value if cond is None else F.when(cond, value).otherwise(F.col(name))
-    return df.select(*[new.get(c, F.col(c)).alias(c) for c in df.columns])
+        updated = updated.withColumn(name, value if cond is None else F.when(F.col(chosen), value).otherwise(F.col(name)))
+    return updated.select(df.columns)
 
 
 def describe_column(df: DataFrame, *names: str) -> DataFrame:

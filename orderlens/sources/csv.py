@@ -8,13 +8,15 @@ load both run in parallel across the cluster.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Zoneless timestamps keep every fractional digit on the way out and back.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 DATE_FORMAT = "yyyy-MM-dd"
 READ_NULL_MARKER = "\u0000"
+NULL_MARKERS = ("NULL", "\\N")
 
 _DIALECT = {
     "header": "true",
@@ -39,18 +41,21 @@ def csv_export(df: DataFrame, path: str) -> str:
     return path
 
 
-def csv_load(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
+def csv_load(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
     """Read CSV files by position into `schema`.
 
     `multi_line` allows quoted fields that contain line breaks; it reads each
-    file in one task, so keep it on only for free text that may hold them.
-    Malformed fields become NULL rather than failing the load.  An empty
+    file in one task, so turn it on only for free text that may hold them.
+    Fields without a value are NULL, and so are the markers NULL and \\N and what
+    does not parse as its column's type.  Whole numbers may be written as 491.0,
+    and times with or without a fraction.  An empty
     unquoted field reads as NULL and a quoted "" as the empty string: the
     reader's NULL marker is set to a lone NUL character, so only the parser's
     "nothing between the separators" case maps to NULL.
     """
-    return (
-        spark.read.schema(schema)
+    texts = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
+    rows = (
+        spark.read.schema(texts)
         .options(**_DIALECT)
         .option("nullValue", READ_NULL_MARKER)
         .option("multiLine", "true" if multi_line else "false")
@@ -58,3 +63,13 @@ def csv_load(spark: SparkSession, path: str, schema: T.StructType, multi_line: b
         .option("enforceSchema", "true")
         .csv(path)
     )
+    return rows.select(*[_typed(field).alias(field.name) for field in schema.fields])
+
+
+def _typed(field: T.StructField) -> Column:
+    text = F.col(f"`{field.name}`")
+    text = F.when(~text.isin(*NULL_MARKERS), text)
+    if isinstance(field.dataType, T.IntegralType):
+        number = text.try_cast("decimal(38,10)")
+        return F.when(number == F.floor(number), number).try_cast(field.dataType)
+    return text.try_cast(field.dataType)

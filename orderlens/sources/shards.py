@@ -1,7 +1,8 @@
 """Raw shard readers.
 
-Each shard is read with its declared schema, never an inferred one, so a
-shard whose file layout drifts fails loudly instead of changing types.
+Each shard is read with its declared schema, never an inferred one.  A shard
+that lacks a declared column, for example because it was renamed, fails with an
+error instead of reading as NULLs.
 Column pruning and filters reach the Parquet scan because reads stay lazy.
 """
 
@@ -16,8 +17,17 @@ def shard_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def require_columns(spark: SparkSession, source_dir: str, name: str) -> None:
+    """Raise if the stored shard lacks one of its declared columns."""
+    stored = {c.lower() for c in spark.read.parquet(shard_path(source_dir, name)).columns}
+    missing = [c for c in RAW_SHARDS[name].names if c.lower() not in stored]
+    if missing:
+        raise ValueError(f"shard {name} has no column {', '.join(missing)}")
+
+
 def read_shard(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One raw shard (for example 'orders_b') with its declared schema."""
+    require_columns(spark, source_dir, name)
     return spark.read.schema(RAW_SHARDS[name]).parquet(shard_path(source_dir, name))
 
 
@@ -31,6 +41,8 @@ def read_entity(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
     schema = RAW_SHARDS[f"{entity}_a"]
     if RAW_SHARDS[f"{entity}_b"] != schema:
         raise ValueError(f"the shards of {entity} differ in schema; read them one by one")
+    for side in "ab":
+        require_columns(spark, source_dir, f"{entity}_{side}")
     return spark.read.schema(schema).parquet(shard_path(source_dir, f"{entity}_a"), shard_path(source_dir, f"{entity}_b"))
 
 
@@ -45,10 +57,10 @@ def table_scan(spark: SparkSession, name: str) -> DataFrame:
 
 
 def stream_shard(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A raw shard as a stream: every Parquet file named `<name>.parquet` or
-    `<name>-*.parquet` that appears in `source_dir` is read once, in arrival
-    order, with the declared schema."""
-    reader = spark.readStream.schema(RAW_SHARDS[name]).option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
+    """A raw shard as a stream: every Parquet file `<name>*.parquet` that
+    appears in `source_dir`, and every part file in a folder of such a name, is
+    read once, in arrival order, with the declared schema."""
+    reader = spark.readStream.schema(RAW_SHARDS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{name}*.parquet")

@@ -29,6 +29,7 @@ static side serves more arriving orders.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,18 +94,20 @@ def _run(writer, checkpoint: str) -> None:
 
 def _snapshot_writer(target: StreamTarget):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(target.output)
+        # A batch that is tried again may see newer static tables; its last attempt counts.
+        mark = {"batch_id": F.lit(batch_id).cast("bigint"), "attempt": F.lit(time.time_ns()).cast("bigint")}
+        batch.withColumns(mark).write.mode("append").parquet(target.output)
 
     return write
 
 
 def latest_snapshot(spark: SparkSession, target: StreamTarget) -> DataFrame:
-    """The rows of the newest complete snapshot (without `batch_id`)."""
+    """The rows of the newest complete snapshot (without its marks)."""
     snaps = spark.read.parquet(target.output)
-    newest = snaps.agg(F.max("batch_id").alias("batch_id"))
+    newest = snaps.agg(F.max(F.struct("batch_id", "attempt")).alias("newest")).select("newest.*")
     # A global aggregate is exactly one row, so broadcasting it is bounded.
-    latest = snaps.join(F.broadcast(newest), "batch_id")
-    return latest.drop("batch_id").distinct()
+    latest = snaps.join(F.broadcast(newest), ["batch_id", "attempt"])
+    return latest.drop("batch_id", "attempt").distinct()
 
 
 def _run_snapshots(keyed: DataFrame, aggregate, target: StreamTarget) -> None:
