@@ -60,14 +60,36 @@ def _precomposed_to_base() -> tuple[str, str]:
     return "".join(sources), "".join(targets)
 
 
+# Korean syllables are numbered by leading consonant, vowel and optional final
+# consonant (19 x 21 x 28 from U+AC00); these are the letters of each kind.
+LEADS = "".join(map(chr, range(0x1100, 0x1113)))
+VOWELS = "".join(map(chr, range(0x1161, 0x1176)))
+FINALS = "".join(map(chr, range(0x11A8, 0x11C3)))
+
+
+def _split_syllables(text: Column) -> Column:
+    """Korean syllables as their letters; other characters unchanged."""
+
+    def letters(char: Column) -> Column:
+        number = F.ascii(char) - 0xAC00
+        lead = F.substring(F.lit(LEADS), (F.floor(number / 588) + 1).cast("int"), F.lit(1))
+        vowel = F.substring(F.lit(VOWELS), (F.floor(number % 588 / 28) + 1).cast("int"), F.lit(1))
+        final = F.when(number % 28 > 0, F.substring(F.lit(FINALS), number % 28, F.lit(1))).otherwise("")
+        return F.when(char.between("\uac00", "\ud7a3"), F.concat(lead, vowel, final)).otherwise(char)
+
+    chars = F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0))
+    return F.when(text.rlike("[\uac00-\ud7a3]"), F.array_join(F.transform(chars, letters), "")).otherwise(text)
+
+
 def accent_fold(c: Column | str) -> Column:
     """Text after canonical decomposition, removal of combining marks and
     lowercasing; surrounding white space is kept.
 
     Runs as JVM expressions: precomposed letters are mapped to their base
-    letter with one `translate`, then any free-standing combining mark (text
-    that arrived already decomposed) is removed by a regular expression.
+    letter with one `translate`, Korean syllables are split into their letters,
+    then any free-standing combining mark (text that arrived already decomposed)
+    is removed by a regular expression.
     """
     sources, targets = _precomposed_to_base()
-    folded = F.translate(_col(c), sources, targets)
+    folded = _split_syllables(F.translate(_col(c), sources, targets))
     return F.lower(F.regexp_replace(folded, r"\p{M}", ""))

@@ -15,13 +15,18 @@ from pyspark.sql import functions as F
 from orderlens import schemas
 from orderlens.operators.storage import create_table_as
 from orderlens.operators.union import union_all_positional
-from orderlens.plans import approx, features, order_grain, payments, quality, reports
+from orderlens.plans import approx, customers, features, order_grain, payments, quality, reports
+from orderlens.plans.changes import clean_by_changes
+from orderlens.plans.clean import clean_strict
 from orderlens.plans.consolidate import load_entities, type_orders
-from orderlens.plans.master import clean_table, master_table
+from orderlens.plans.delivery_risk import late_delivery_risk as score_late_risk
+from orderlens.plans.master import clean_orders, clean_table, master_table
+from orderlens.plans.named_tables import publish_tables
 from orderlens.plans.suite import run_report_suite
 from orderlens.session import new_run_path
 from orderlens.sources.csv import csv_export, csv_load
 from orderlens.sources.shards import read_shard, read_shards
+from orderlens.sources.uploads import load_uploads
 
 
 # Consolidation -----------------------------------------------------------
@@ -89,6 +94,23 @@ def clean_table_core_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return create_table_as(clean_table(spark, source_dir, "core"), new_run_path(spark, "clean_core"))
 
 
+def clean_table_from_csv(spark: SparkSession, upload_dir: str) -> DataFrame:
+    """Build the strict clean table from ten shards uploaded as `<shard>.csv`."""
+    return clean_table_build(spark, load_uploads(spark, upload_dir))
+
+
+def clean_table_by_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the complete master rows, then reach the clean table by adding,
+    filling, retyping and dropping columns."""
+    complete = create_table_as(clean_strict(master_table(spark, source_dir)), new_run_path(spark, "complete_rows"))
+    return clean_by_changes(complete)
+
+
+def sql_tables_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Offer the master and clean tables to SQL users by name."""
+    return publish_tables(spark, source_dir)
+
+
 def master_csv_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the master table as CSV and reload it with the declared schema."""
     path = csv_export(master_table(spark, source_dir), new_run_path(spark, "master_csv"))
@@ -168,6 +190,11 @@ def order_facts_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return create_table_as(features.order_facts(e.orders, e.items, e.payments), new_run_path(spark, "order_facts"))
 
 
+def late_delivery_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance of late delivery for recent orders, learnt from earlier ones."""
+    return score_late_risk(order_facts_build(spark, source_dir))
+
+
 # Reports on the clean table ----------------------------------------------
 
 def _clean(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -175,15 +202,15 @@ def _clean(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_order_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.monthly_order_count(_clean(spark, source_dir))
+    return reports.monthly_order_count(clean_orders(spark, source_dir))
 
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_customers(_clean(spark, source_dir))
+    return reports.top_customers(clean_orders(spark, source_dir))
 
 
 def bottom_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.bottom_customers(_clean(spark, source_dir))
+    return reports.bottom_customers(clean_orders(spark, source_dir))
 
 
 def top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -207,7 +234,7 @@ def slowest_routes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_cities(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_cities(_clean(spark, source_dir))
+    return reports.top_cities(clean_orders(spark, source_dir))
 
 
 def order_value_by_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -215,11 +242,11 @@ def order_value_by_payment_type(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def late_delivery_summary_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
-    return order_grain.late_delivery_summary_per_order(_clean(spark, source_dir))
+    return order_grain.late_delivery_summary_per_order(clean_orders(spark, source_dir))
 
 
 def slow_approvals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return order_grain.slow_approvals(_clean(spark, source_dir))
+    return order_grain.slow_approvals(clean_orders(spark, source_dir))
 
 
 def order_value_per_payment(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -231,11 +258,11 @@ def slowest_routes_order_grain(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def top_cities_accent_insensitive(spark: SparkSession, source_dir: str) -> DataFrame:
-    return order_grain.top_cities_accent_insensitive(_clean(spark, source_dir))
+    return order_grain.top_cities_accent_insensitive(clean_orders(spark, source_dir))
 
 
 def monthly_late_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return order_grain.monthly_late_rate(_clean(spark, source_dir))
+    return order_grain.monthly_late_rate(clean_orders(spark, source_dir))
 
 
 def late_rate_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -267,11 +294,11 @@ def customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_order_count_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return order_grain.customer_order_count_distribution(_clean(spark, source_dir))
+    return order_grain.customer_order_count_distribution(clean_orders(spark, source_dir))
 
 
 def state_late_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return order_grain.state_late_rate(_clean(spark, source_dir))
+    return order_grain.state_late_rate(clean_orders(spark, source_dir))
 
 
 def seller_delivery_days(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -283,13 +310,27 @@ def monthly_payment_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def delivery_days_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return order_grain.delivery_days_by_state(_clean(spark, source_dir))
+    return order_grain.delivery_days_by_state(clean_orders(spark, source_dir))
 
 
 def delivery_days_median_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return order_grain.delivery_days_median_by_category(_clean(spark, source_dir))
 
 
+# Customers ---------------------------------------------------------------
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_cohort_retention(clean_orders(spark, source_dir))
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_rfm_scores(_clean(spark, source_dir))
+
+
+def categories_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.categories_bought_together(_clean(spark, source_dir))
+
+
 # Payment and seller summaries --------------------------------------------
 
 def payment_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -307,15 +348,15 @@ def seller_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 # Estimates ---------------------------------------------------------------
 
 def approx_monthly_distinct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx.approx_monthly_distinct_orders(_clean(spark, source_dir))
+    return approx.approx_monthly_distinct_orders(clean_orders(spark, source_dir))
 
 
 def approx_distinct_customers_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx.approx_distinct_customers_by_state(_clean(spark, source_dir))
+    return approx.approx_distinct_customers_by_state(clean_orders(spark, source_dir))
 
 
 def approx_top_cities(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx.approx_top_cities(_clean(spark, source_dir))
+    return approx.approx_top_cities(clean_orders(spark, source_dir))
 
 
 def approx_delivery_days_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

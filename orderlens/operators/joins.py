@@ -36,6 +36,25 @@ def join_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return orders.join(payments, "order_id", "inner")
 
 
+def product_lines(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines with their product's columns, named as in the master table."""
+    lines = project_alias(
+        items, ["order_id", "product_id", "seller_id", "price", "shipping_charges"], {"price": "item_price"}
+    )
+    return join_products(lines, products).drop("product_id")
+
+
+def join_order_sides(orders: DataFrame, customers: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
+    """The master table from orders, customers, `product_lines` and payments."""
+    pays = project_alias(
+        payments,
+        ["order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"],
+        {"payment_value": "total_payment_value"},
+    )
+    joined = join_payments(join_items(join_customers(orders, customers), lines), pays)
+    return joined.select(*[f.name for f in MASTER.fields])
+
+
 def build_master(
     orders: DataFrame,
     customers: DataFrame,
@@ -50,18 +69,11 @@ def build_master(
     reuses one hash partitioning for both of those joins instead of
     reshuffling between them.
     """
-    lines = join_products(
-        project_alias(
-            items,
-            ["order_id", "product_id", "seller_id", "price", "shipping_charges"],
-            {"price": "item_price"},
-        ),
-        products,
-    ).drop("product_id")
-    pays = project_alias(
-        payments,
-        ["order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"],
-        {"payment_value": "total_payment_value"},
-    )
-    joined = join_payments(join_items(join_customers(orders, customers), lines), pays)
-    return joined.select(*[f.name for f in MASTER.fields])
+    return join_order_sides(orders, customers, product_lines(items, products), payments)
+
+
+def orders_sold_and_paid(orders: DataFrame, customers: DataFrame, items: DataFrame, products: DataFrame, payments: DataFrame) -> DataFrame:
+    """Order and customer columns of the orders in the master table, not
+    repeated for their lines and payments.  For reports that count orders."""
+    lines = items.join(products, "product_id", "left_semi")
+    return join_customers(orders, customers).join(lines, "order_id", "left_semi").join(payments, "order_id", "left_semi")

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import month_label
+from orderlens.operators.storage import create_table_as
 from orderlens.plans.clean import DELIVERED
+from orderlens.session import new_run_path
 
 RELATIVE_SD = 0.01
 # log2 of the HLL sketch's bucket count: about 0.8% relative standard error.
@@ -40,17 +42,15 @@ def approx_top_cities(clean: DataFrame, share: float = 0.01) -> DataFrame:
     with estimated order counts.
 
     One pass builds a DataSketches HLL sketch of order ids per city (partial
-    on the map side, so only one sketch per city and task is shuffled).  The
-    total is the estimate of the union of the city sketches, a scalar
-    subquery over the already aggregated cities, so the rows are not read a
-    second time.  Each city's estimate is compared with 0.75 x share x the
-    estimated total: with estimates within 5%, every city at or above `share`
-    passes and none below half of it does.
+    on the map side, so only one sketch per city and task is shuffled) and
+    stores it.  The total, the estimate of the union of these sketches, and the
+    cities are then read from that small table.  Each city's estimate is
+    compared with 0.75 x share x the estimated total: with estimates within 5%,
+    every city at or above `share` passes and none below half of it does.
     """
     rows = clean.where(F.col("customer_city").isNotNull())
-    cities = rows.groupBy("customer_city").agg(
-        F.hll_sketch_agg("order_id", SKETCH_LG_K).alias("__sketch")
-    )
+    sketches = rows.groupBy("customer_city").agg(F.hll_sketch_agg("order_id", SKETCH_LG_K).alias("__sketch"))
+    cities = create_table_as(sketches, new_run_path(clean.sparkSession, "city_sketches"))
     total = cities.agg(F.hll_sketch_estimate(F.hll_union_agg("__sketch")).alias("total")).scalar()
     estimated = cities.select(
         "customer_city",

@@ -38,11 +38,6 @@ def filter_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.where(F.expr(not_null_sql(cols))) if cols else df
 
 
-def clean_core(master: DataFrame) -> DataFrame:
-    """The ten-column null filter: city and state may be missing."""
-    return filter_not_null(master, schemas.CORE_REQUIRED)
-
-
 def clean_strict(master: DataFrame) -> DataFrame:
     """The twelve-column null filter: also requires city and state."""
     return filter_not_null(master, schemas.STRICT_REQUIRED)
@@ -114,37 +109,6 @@ def approval_minutes_column():
     return F.expr(APPROVAL_MINUTES_SQL)
 
 
-def delivery_hours(df: DataFrame) -> DataFrame:
-    """Adds `delivery_hours`: complete hours from purchase to delivery."""
-    return df.withColumn("delivery_hours", delivery_hours_column())
-
-
-def delivery_days_fractional(df: DataFrame) -> DataFrame:
-    """Adds `delivery_days_fractional`: those hours / 24 to two places."""
-    return df.withColumn("delivery_days_fractional", delivery_days_fractional_column())
-
-
-def delivery_days(df: DataFrame) -> DataFrame:
-    """Adds `delivery_time` in whole days."""
-    return df.withColumn("delivery_time", delivery_days_column())
-
-
-def late_delivery_flag(df: DataFrame) -> DataFrame:
-    """Adds `late_delivery_flag`, never NULL."""
-    return df.withColumn("late_delivery_flag", late_flag_column())
-
-
-def approval_hours(df: DataFrame) -> DataFrame:
-    """Adds `approval_hours`: complete hours from purchase to approval."""
-    return df.withColumn("approval_hours", approval_hours_column())
-
-
-def approval_minutes(df: DataFrame) -> DataFrame:
-    """Adds `approval_time` in whole minutes, NULL when approval precedes
-    purchase or is missing."""
-    return df.withColumn("approval_time", approval_minutes_column())
-
-
 def build_clean(master: DataFrame, profile: str = "strict", lowercase: bool = True) -> DataFrame:
     """The clean table: null filter of `profile` ('strict' or 'core'),
     optional lowercasing, then the three derived measures, built as one
@@ -157,15 +121,22 @@ def build_clean(master: DataFrame, profile: str = "strict", lowercase: bool = Tr
     }
     if any(master.schema[c].dataType.simpleString() == "string" for c in typed):
         master = master.selectExpr(*[f"{typed.get(c, ident(c))} AS {ident(c)}" for c in master.columns])
-    df = filter_not_null(master, schemas.REQUIRED_BY_PROFILE[profile])
+    return _cleaned(master.select(schemas.MASTER.names), schemas.REQUIRED_BY_PROFILE[profile], lowercase)
+
+
+def clean_order_columns(orders: DataFrame) -> DataFrame:
+    """Cleaning for rows that hold only the order and customer columns of the
+    master table: the strict filter on those, lowercasing and measures."""
+    return _cleaned(orders, [c for c in schemas.STRICT_REQUIRED if c in orders.columns], lowercase=True)
+
+
+def _cleaned(df: DataFrame, required: Sequence[str], lowercase: bool) -> DataFrame:
     derived = {"delivery_time": DELIVERY_DAYS_SQL, "late_delivery_flag": LATE_FLAG_SQL, "approval_time": APPROVAL_MINUTES_SQL}
     exprs = []
-    for f in schemas.CLEAN.fields:
-        if f.name in derived:
-            sql = derived[f.name]
-        elif lowercase and f.name in schemas.LOWERCASED:
-            sql = f"lower({ident(f.name)})"
-        else:
-            sql = ident(f.name)
-        exprs.append(f"{sql} AS {ident(f.name)}")
-    return df.selectExpr(*exprs)
+    for name in schemas.CLEAN.names:
+        if name in derived:
+            exprs.append(f"{derived[name]} AS {ident(name)}")
+        elif name in df.columns:
+            lowered = lowercase and name in schemas.LOWERCASED
+            exprs.append(f"{f'lower({ident(name)})' if lowered else ident(name)} AS {ident(name)}")
+    return filter_not_null(df, required).selectExpr(*exprs)

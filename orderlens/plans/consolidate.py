@@ -21,7 +21,7 @@ from orderlens import schemas
 from orderlens.functions.sql_text import ident
 from orderlens.functions.temporal import parse_date_text_sql, parse_timestamp_text_sql
 from orderlens.functions.text import NULL_MARKERS, null_if_marker_sql
-from orderlens.operators.union import union_all_aligned, union_all_padded
+from orderlens.operators.union import union_all_padded
 from orderlens.sources.shards import read_entity, read_shard
 
 
@@ -55,30 +55,6 @@ def consolidate_orders(orders_a: DataFrame, orders_b: DataFrame) -> DataFrame:
     return union_all_padded([type_orders(orders_a), type_orders(orders_b)], schemas.ORDERS)
 
 
-def consolidate_customers(customers_a: DataFrame, customers_b: DataFrame) -> DataFrame:
-    """All customer rows; zip prefixes stay text with their leading zeros."""
-    cols = schemas.CUSTOMERS.fieldNames()
-    return normalize_text_columns(union_all_aligned([customers_a, customers_b], cols))
-
-
-def consolidate_order_items(items_a: DataFrame, items_b: DataFrame) -> DataFrame:
-    """All order lines; identical lines are real lines and are kept."""
-    cols = schemas.ORDER_ITEMS.fieldNames()
-    return normalize_text_columns(union_all_aligned([items_a, items_b], cols))
-
-
-def consolidate_products(products_a: DataFrame, products_b: DataFrame) -> DataFrame:
-    """All product rows, overlapping copies of both shards included."""
-    cols = schemas.PRODUCTS.fieldNames()
-    return normalize_text_columns(union_all_aligned([products_a, products_b], cols))
-
-
-def consolidate_payments(payments_a: DataFrame, payments_b: DataFrame) -> DataFrame:
-    """All payment rows, exact repeats included."""
-    cols = schemas.PAYMENTS.fieldNames()
-    return normalize_text_columns(union_all_aligned([payments_a, payments_b], cols))
-
-
 # Raw columns that the master table carries under another name.
 MASTER_NAMES = {"price": "item_price", "payment_value": "total_payment_value"}
 

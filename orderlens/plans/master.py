@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens import schemas
-from orderlens.operators.joins import build_master
-from orderlens.plans.clean import build_clean
+from orderlens.operators.joins import build_master, orders_sold_and_paid
+from orderlens.plans.clean import build_clean, clean_order_columns
 from orderlens.plans.consolidate import CONSOLIDATED_ENTITIES_SQL, Entities, load_entities
 
 
@@ -31,6 +31,18 @@ def clean_table(spark: SparkSession, source_dir: str, profile: str = "strict", l
     return build_clean(master_from_entities(entities), profile=profile, lowercase=lowercase)
 
 
+def clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order and customer columns of the strict clean table, without the
+    repeats that lines and payments cause there.
+
+    Only for reports that count distinct orders or customers: an order is here
+    exactly if it is in the clean table.  The scan-level checks of lines,
+    products and payments are exact, as these have no times to parse.
+    """
+    e = load_entities(spark, source_dir, present=schemas.STRICT_REQUIRED)
+    return clean_order_columns(orders_sold_and_paid(e.orders, e.customers, e.items, e.products, e.payments))
+
+
 # Reference SQL (DuckDB dialect) for the master and clean tables, used to
 # test the plans above.  Rounding of hours to days is done in integers.
 

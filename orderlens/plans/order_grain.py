@@ -123,15 +123,24 @@ def delivery_days_median_by_category(clean: DataFrame) -> DataFrame:
     (category, order, days) tuples of delivered rows: the smallest value with
     at least half of the tuples at or below it.
 
-    `percentile_disc` keeps a value -> count map per group and merges partial
-    maps, so memory is bounded by the distinct day values, not the rows.
+    Tuples are counted per (category, day) first, so the running count behind
+    the median covers one row per day value, not one per order.
     """
-    keys = ["product_category_name"]
-    tuples = _delivered_tuples(clean, keys)
-    return tuples.groupBy(*keys).agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.count(F.lit(1)).alias("tuples"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delivery_time)").cast("int").alias("median_delivery_days"),
+    key = "product_category_name"
+    rows = _delivered(clean).where(F.col("delivery_time").isNotNull())
+    per_order = rows.groupBy(key, "order_id").agg(F.collect_set("delivery_time").alias("days"))
+    per_day = (
+        per_order.select(key, F.posexplode("days").alias("position", "day"))
+        .groupBy(key, "day")
+        .agg(F.count(F.lit(1)).alias("tuples"), F.count_if(F.col("position") == 0).alias("orders"))
+    )
+    in_category = Window.partitionBy(key)
+    reached = F.sum("tuples").over(in_category.orderBy("day"))
+    is_half = 2 * reached >= F.sum("tuples").over(in_category)
+    return per_day.withColumn("is_half", is_half).groupBy(key).agg(
+        F.sum("orders").alias("orders"),
+        F.sum("tuples").alias("tuples"),
+        F.min(F.when(F.col("is_half"), F.col("day"))).alias("median_delivery_days"),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators.storage import create_table_as
-from orderlens.plans import approx, order_grain, reports
+from orderlens.plans import approx, customers, order_grain, reports
 from orderlens.plans.master import clean_table
 from orderlens.session import new_run_path
 
@@ -47,6 +47,9 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "monthly_category_orders": order_grain.monthly_category_orders,
     "customer_order_summary": order_grain.customer_order_summary,
     "customer_order_count_distribution": order_grain.customer_order_count_distribution,
+    "customer_cohort_retention": customers.customer_cohort_retention,
+    "customer_rfm_scores": customers.customer_rfm_scores,
+    "categories_bought_together": customers.categories_bought_together,
     "delivery_days_by_state": order_grain.delivery_days_by_state,
     "seller_delivery_days": order_grain.seller_delivery_days,
     "delivery_days_median_by_category": order_grain.delivery_days_median_by_category,

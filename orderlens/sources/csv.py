@@ -41,11 +41,19 @@ def csv_export(df: DataFrame, path: str) -> str:
     return path
 
 
-def csv_load(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
+def csv_columns(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the header (of one file, where `path` has several)."""
+    return spark.read.options(**_DIALECT).csv(path).columns
+
+
+def csv_load(
+    spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False, check_header: bool = False
+) -> DataFrame:
     """Read CSV files by position into `schema`.
 
     `multi_line` allows quoted fields that contain line breaks; it reads each
     file in one task, so turn it on only for free text that may hold them.
+    With `check_header`, a file whose header differs from the schema fails the load.
     Fields without a value are NULL, and so are the markers NULL and \\N and what
     does not parse as its column's type.  Whole numbers may be written as 491.0,
     and times with or without a fraction.  An empty
@@ -60,7 +68,7 @@ def csv_load(spark: SparkSession, path: str, schema: T.StructType, multi_line: b
         .option("nullValue", READ_NULL_MARKER)
         .option("multiLine", "true" if multi_line else "false")
         .option("mode", "PERMISSIVE")
-        .option("enforceSchema", "true")
+        .option("enforceSchema", "false" if check_header else "true")
         .csv(path)
     )
     return rows.select(*[_typed(field).alias(field.name) for field in schema.fields])

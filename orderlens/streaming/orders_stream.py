@@ -21,8 +21,9 @@ same id, which the reader collapses, so the output is exactly-once.  The
 clean rows themselves go to Spark's file sink, which is exactly-once by its
 own commit log.
 
-Each micro-batch joins the whole static tables, so the cost of a batch grows
-with them, not with the batch.  On large tables, trigger less often with
+Lines meet their products once, before the stream starts.  Each micro-batch
+joins the whole static tables, so the cost of a batch grows with them, not with
+the batch.  On large tables, trigger less often with
 more files per batch (`max_files_per_trigger`), so that every scan of the
 static side serves more arriving orders.
 """
@@ -32,12 +33,15 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens import schemas
 from orderlens.functions import month_label, rounded_ratio
-from orderlens.operators.joins import build_master
+from orderlens.operators.joins import join_order_sides, product_lines
+from orderlens.operators.storage import create_table_as
 from orderlens.plans.clean import DELIVERED, build_clean
 from orderlens.plans.consolidate import consolidate_orders, load_entities
 from orderlens.plans.quality import invalid_time_values
@@ -80,8 +84,10 @@ def clean_stream(
     """Clean rows (strict profile, lowercased) of streamed orders joined to
     the entity tables under `source_dir`."""
     e = load_entities(spark, source_dir, present=schemas.STRICT_REQUIRED)
+    # Joined in batch, where adaptive execution splits a hot product; a stream would send it to one task.
+    lines = create_table_as(product_lines(e.items, e.products), new_run_path(spark, "stream_lines"))
     orders = order_stream(spark, stream_dir or source_dir, max_files_per_trigger)
-    return build_clean(build_master(orders, e.customers, e.items, e.products, e.payments))
+    return build_clean(join_order_sides(orders, e.customers, lines, e.payments))
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -92,6 +98,16 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
+def _read_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stream's output; empty if no file has arrived yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _snapshot_writer(target: StreamTarget):
     def write(batch: DataFrame, batch_id: int) -> None:
         # A batch that is tried again may see newer static tables; its last attempt counts.
@@ -101,19 +117,21 @@ def _snapshot_writer(target: StreamTarget):
     return write
 
 
-def latest_snapshot(spark: SparkSession, target: StreamTarget) -> DataFrame:
-    """The rows of the newest complete snapshot (without its marks)."""
-    snaps = spark.read.parquet(target.output)
+def latest_snapshot(spark: SparkSession, target: StreamTarget, schema: T.StructType) -> DataFrame:
+    """The rows of the newest complete snapshot, which have `schema`."""
+    marked = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.LongType())])
+    snaps = _read_output(spark, target.output, marked)
     newest = snaps.agg(F.max(F.struct("batch_id", "attempt")).alias("newest")).select("newest.*")
     # A global aggregate is exactly one row, so broadcasting it is bounded.
     latest = snaps.join(F.broadcast(newest), ["batch_id", "attempt"])
     return latest.drop("batch_id", "attempt").distinct()
 
 
-def _run_snapshots(keyed: DataFrame, aggregate, target: StreamTarget) -> None:
-    deduplicated = keyed.dropDuplicates()
-    stream = aggregate(deduplicated).writeStream.outputMode("complete").foreachBatch(_snapshot_writer(target))
-    _run(stream, target.checkpoint)
+def _run_snapshots(spark: SparkSession, keyed: DataFrame, aggregate, target: StreamTarget) -> DataFrame:
+    """Aggregate the distinct keys of the stream; returns the newest snapshot."""
+    counts = aggregate(keyed.dropDuplicates())
+    _run(counts.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(target)), target.checkpoint)
+    return latest_snapshot(spark, target, counts.schema)
 
 
 def streaming_monthly_order_count(
@@ -130,10 +148,10 @@ def streaming_monthly_order_count(
     t = _target(spark, "stream_monthly_orders", target)
     clean = clean_stream(spark, source_dir, stream_dir, max_files_per_trigger)
     keyed = clean.select(month_label("order_purchase_timestamp").alias("purchase_month"), "order_id")
-    _run_snapshots(
-        keyed, lambda df: df.groupBy("purchase_month").agg(F.count(F.lit(1)).alias("monthly_order_count")), t
+    counts = _run_snapshots(
+        spark, keyed, lambda df: df.groupBy("purchase_month").agg(F.count(F.lit(1)).alias("monthly_order_count")), t
     )
-    return latest_snapshot(spark, t).orderBy(F.asc_nulls_first("purchase_month"))
+    return counts.orderBy(F.asc_nulls_first("purchase_month"))
 
 
 def streaming_late_delivery_rate(
@@ -157,8 +175,8 @@ def streaming_late_delivery_rate(
         F.lit("delivered"), F.when(F.col("late_delivery_flag") == 1, F.lit("late"))
     )
     keyed = delivered.select(F.explode(kinds).alias("kind"), "order_id").where(F.col("kind").isNotNull())
-    _run_snapshots(keyed, lambda df: df.groupBy("kind").agg(F.count(F.lit(1)).alias("orders")), t)
-    counts = latest_snapshot(spark, t).agg(
+    kind_counts = _run_snapshots(spark, keyed, lambda df: df.groupBy("kind").agg(F.count(F.lit(1)).alias("orders")), t)
+    counts = kind_counts.agg(
         F.coalesce(F.sum(F.when(F.col("kind") == "delivered", F.col("orders"))), F.lit(0)).cast("bigint").alias(
             "total_orders"
         ),
@@ -202,7 +220,8 @@ def streaming_order_value_by_payment_type(
         ),
     )
     keyed = clean.select("payment_type", "order_id", F.inline(keys))
-    _run_snapshots(
+    values = _run_snapshots(
+        spark,
         keyed,
         lambda df: df.groupBy("payment_type").agg(
             F.sum(F.when(F.col("kind") == "payment", F.col("value"))).alias("paid"),
@@ -210,11 +229,8 @@ def streaming_order_value_by_payment_type(
         ),
         t,
     )
-    return (
-        latest_snapshot(spark, t)
-        .select("payment_type", rounded_ratio("paid", "orders", 2).alias("average_order_value_usd"))
-        .orderBy(F.desc("average_order_value_usd"), F.asc("payment_type"))
-    )
+    averages = values.select("payment_type", rounded_ratio("paid", "orders", 2).alias("average_order_value_usd"))
+    return averages.orderBy(F.desc("average_order_value_usd"), F.asc("payment_type"))
 
 
 def incremental_clean_append(
@@ -231,7 +247,7 @@ def incremental_clean_append(
     t = _target(spark, "clean_append", target)
     clean = clean_stream(spark, source_dir, stream_dir, max_files_per_trigger)
     _run(clean.writeStream.format("parquet").outputMode("append").option("path", t.output), t.checkpoint)
-    return spark.read.parquet(t.output)
+    return _read_output(spark, t.output, clean.schema)
 
 
 def streaming_order_load_with_quarantine(
@@ -256,7 +272,7 @@ def streaming_order_load_with_quarantine(
         "orders_a", stream_shard(spark, source_dir, "orders_a", max_files_per_trigger)
     ).unionByName(invalid_time_values("orders_b", stream_shard(spark, source_dir, "orders_b", max_files_per_trigger)))
     _run(bad.writeStream.format("parquet").outputMode("append").option("path", quarantine_t.output), quarantine_t.checkpoint)
-    return spark.read.parquet(orders_t.output)
+    return _read_output(spark, orders_t.output, orders.schema)
 
 
 def quarantine_table(spark: SparkSession, target: str) -> DataFrame:

@@ -124,3 +124,24 @@ def test_reconciliation_and_checks(spark, shards):
     assert recon["o7"] == Decimal("-11.00")
     before = rows(jobs.approval_before_purchase(spark, shards).select("order_id", "minutes_early"))
     assert before == [("o3", 1)]
+
+
+def test_order_facts(spark, shards):
+    facts = {r.order_id: r for r in jobs.order_facts_build(spark, shards).collect()}
+    assert sorted(facts) == [f"o{i}" for i in range(9)]
+    # Two lines (60 + 50, shipping 5 each) and two payments (100 + 20), not multiplied by each other.
+    o1 = facts["o1"]
+    assert (o1.lines, o1.products, o1.sellers, o1.payments) == (2, 2, 2, 2)
+    assert (o1.items_value, o1.freight_value, o1.payments_value) == (Decimal("110.00"), Decimal("10.00"), Decimal("120.00"))
+    assert (o1.delivery_days, o1.late_delivery_flag, o1.approval_minutes) == (3, 1, 5)
+    # Not delivered, so neither late nor on time.
+    assert (facts["o5"].delivery_days, facts["o5"].late_delivery_flag) == (None, None)
+    assert (facts["o7"].payments, facts["o7"].payments_value) == (0, Decimal("0.00"))
+
+
+def test_orders_positional_union_fails(spark, shards):
+    got = sorted(rows(jobs.orders_positional_union(spark, shards)))
+    assert got == [
+        ("orders_a", 1, 4, "NUM_COLUMNS_MISMATCH"),
+        ("orders_b", 8, 7, "NUM_COLUMNS_MISMATCH"),
+    ]

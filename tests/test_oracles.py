@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from orderlens import jobs
-from orderlens.plans import features, order_grain, payments, quality, reports
+from orderlens.plans import customers, features, order_grain, payments, quality, reports
 from orderlens.plans.consolidate import (
     CUSTOMERS_CONSOLIDATED_SQL,
     ORDER_ITEMS_CONSOLIDATED_SQL,
@@ -15,6 +15,7 @@ from orderlens.plans.consolidate import (
     PRODUCTS_CONSOLIDATED_SQL,
 )
 from orderlens.plans.master import CLEAN_TABLE_CORE_SQL, CLEAN_TABLE_SQL, MASTER_TABLE_SQL
+from orderlens.plans.named_tables import CLEANING_LOSS_SQL
 from tests.conftest import scale_dir
 from tests.oracle import assert_matches
 
@@ -31,6 +32,11 @@ CASES = {
     "master_table_build": (jobs.master_table_build, MASTER_TABLE_SQL),
     "clean_table_build": (jobs.clean_table_build, CLEAN_TABLE_SQL),
     "clean_table_core_build": (jobs.clean_table_core_build, CLEAN_TABLE_CORE_SQL),
+    "clean_table_by_changes": (jobs.clean_table_by_changes, CLEAN_TABLE_SQL),
+    "sql_tables_publish": (jobs.sql_tables_publish, CLEANING_LOSS_SQL),
+    "customer_cohort_retention": (jobs.customer_cohort_retention, customers.CUSTOMER_COHORT_RETENTION_SQL),
+    "customer_rfm_scores": (jobs.customer_rfm_scores, customers.CUSTOMER_RFM_SCORES_SQL),
+    "categories_bought_together": (jobs.categories_bought_together, customers.CATEGORIES_BOUGHT_TOGETHER_SQL),
     "master_csv_round_trip": (jobs.master_csv_round_trip, MASTER_TABLE_SQL),
     "raw_shard_profile": (jobs.raw_shard_profile, quality.RAW_SHARD_PROFILE_SQL),
     "column_profile": (jobs.column_profile, quality.COLUMN_PROFILE_SQL),

@@ -8,9 +8,11 @@ import inspect
 import pytest
 
 from orderlens import jobs
+from orderlens.streaming.orders_stream import clean_stream
 from tests.conftest import scale_dir
 
 STORING = {
+    "clean_table_from_csv",
     "master_table_build",
     "clean_table_build",
     "clean_table_core_build",
@@ -69,3 +71,21 @@ def test_clean_filter_reaches_parquet_scans(spark):
     text = "\n".join(pushed)
     for column in ("order_id", "customer_city", "product_category_name", "seller_id"):
         assert f"Not(In({column}, [,NULL,\\N]))" in text
+
+
+def test_reports_of_distinct_orders_do_not_repeat_them(spark):
+    text = plan_text(jobs.top_cities(spark, scale_dir("sf0.001")))
+    assert text.count("LeftSemi") >= 3
+
+
+def test_median_counts_days_not_orders(spark):
+    assert "percentile" not in plan_text(jobs.delivery_days_median_by_category(spark, scale_dir("sf0.001")))
+
+
+def test_top_cities_estimate_reads_the_stored_sketches_only(spark):
+    assert "Join" not in plan_text(jobs.approx_top_cities(spark, scale_dir("sf0.001")))
+
+
+def test_streams_do_not_join_products(spark):
+    text = clean_stream(spark, scale_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "product_id" not in text

@@ -85,3 +85,12 @@ def test_order_load_with_quarantine(spark, arrival):
     assert bag(loaded.collect()) == bag(jobs.orders_consolidated(spark, source).collect())
     quarantined = streams.quarantine_table(spark, target)
     assert bag(quarantined.collect()) == bag(jobs.invalid_timestamp_rows(spark, source).collect())
+
+
+def test_no_files_yet_gives_empty_results(spark, tmp_path):
+    source, incoming = scale_dir(SOURCE), str(tmp_path / "incoming")
+    os.makedirs(incoming)
+    months = streams.streaming_monthly_order_count(spark, source, stream_dir=incoming)
+    assert (months.columns, months.count()) == (["purchase_month", "monthly_order_count"], 0)
+    assert [tuple(r) for r in streams.streaming_late_delivery_rate(spark, source, stream_dir=incoming).collect()] == [(0, 0, None)]
+    assert streams.incremental_clean_append(spark, source, stream_dir=incoming).count() == 0
