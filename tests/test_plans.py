@@ -87,5 +87,5 @@ def test_top_cities_estimate_reads_the_stored_sketches_only(spark):
 
 
 def test_streams_do_not_join_products(spark):
-    text = clean_stream(spark, scale_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    text = clean_stream(spark, scale_dir("sf0.001"))._jdf.queryExecution().analyzed().toString()
     assert "product_id" not in text
