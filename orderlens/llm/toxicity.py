@@ -116,7 +116,9 @@ class ToxicityModel:
         self.weights = np.array([t.weight for t in self.terms])
         self.quote_weight, self.rest = 1.0, 0.0
         labels = np.array(toxic, dtype=bool)
-        plain, quoted = self.strongest(texts)
+        # Read in slices: the letters of all texts at once take many times the texts' own memory.
+        slices = [self.strongest(texts[i : i + 200]) for i in range(0, max(len(texts), 1), 200)]
+        plain, quoted = np.concatenate(slices, axis=1)
         only_quoted = (quoted > 0) & (plain == 0)
         self.quote_weight = (labels[only_quoted].sum() + QUOTE_PRIOR * QUOTE_TEXTS) / (only_quoted.sum() + QUOTE_TEXTS)
         none = (quoted == 0) & (plain == 0)
@@ -137,7 +139,7 @@ class ToxicityModel:
         return np.maximum(np.maximum(plain, quoted * self.quote_weight), self.rest)
 
 
-def learn_toxicity(labelled: DataFrame, text: str, toxic: Column, most_texts: int = 6_000, most_bytes: int = 20_000) -> ToxicityModel:
+def learn_toxicity(labelled: DataFrame, text: str, toxic: Column, most_texts: int = 8_000, most_bytes: int = 20_000) -> ToxicityModel:
     """Fit a model on a random sample of the labelled rows.
 
     The sample holds about `most_texts` rows, none with a text above `most_bytes`

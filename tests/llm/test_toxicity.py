@@ -2,8 +2,10 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from orderlens.llm.term_automaton import Term, TermAutomaton, read_letters
-from orderlens.llm.toxicity import ToxicityModel, score_toxicity
+from orderlens.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
 from tests.llm.texts import SCHEMA, corpus, words
 
 
@@ -46,3 +48,12 @@ def test_held_out_texts_and_quotations(spark):
     assert scores[0] > 0.9 and scores[2] > 0.9
     assert max(scores[i] for i in (1, 3, 4, 5)) < 0.3
     assert score_toxicity(spark.createDataFrame(corpus(), SCHEMA), "doc_id", "text", ToxicityModel([], [])).count() == len(corpus())
+
+
+def test_rare_terms_of_eight_thousand_texts(spark):
+    rng = random.Random(5)
+    bad = [f"{a}{b}zzlug" for a in "bdfgk" for b in "aeiou"]  # made-up insults, each in as few texts as a term needs
+    texts = [" ".join([*words(rng, 12), bad[i // 4]] if i < 4 * len(bad) else words(rng, 12)) for i in range(7_900)]
+    table = spark.createDataFrame([(t, i < 4 * len(bad)) for i, t in enumerate(texts)], "text string, toxic boolean")
+    model = learn_toxicity(table, "text", F.col("toxic"))
+    assert {t.text for t in model.terms} >= set(bad)
