@@ -89,6 +89,12 @@ def views_of(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, int, np.nd
         yield first, last, content_view(words), layout_view(words), names[first:last]
 
 
+def matrix_of(lists: pa.ChunkedArray) -> np.ndarray:
+    """Lists of equal length as the rows of a matrix."""
+    values = lists.combine_chunks().flatten().to_numpy()
+    return values.reshape(len(lists), len(values) // max(len(lists), 1))
+
+
 @dataclass
 class ViewClassifier:
     """Logistic regression over binned features and named groups."""
@@ -149,11 +155,10 @@ def fit_odds(odds: list[np.ndarray], good: np.ndarray, start: list[float]) -> li
 
 
 class QualityModel:
-    """Two co-trained classifiers.  `good` is 1, 0 or, for unlabelled rows, -1."""
+    """Two co-trained classifiers, from the views of texts.  `good` is 1, 0 or, for unlabelled rows, -1."""
 
     def __init__(self, rows: pa.Table, rounds: int = 4, sure: float = 0.95, each: float = 0.1):
-        parts = list(views_of(rows))
-        content, layout, names = (np.concatenate([p[i] for p in parts]) if parts else np.zeros((0, 2)) for i in (2, 3, 4))
+        content, layout, names = (matrix_of(rows[view]) for view in ("content", "layout", "names"))
         good = rows["good"].to_numpy()
         labelled = np.flatnonzero(good >= 0)
         self.content, self.metadata, self.only = ViewClassifier(), ViewClassifier(), 1.0
@@ -190,20 +195,34 @@ class QualityModel:
         return sigmoid(a), sigmoid(b), sigmoid(a * self.weights[0] + b * self.weights[1] + self.weights[2])
 
 
-def learn_quality(rows: DataFrame, labels: DataFrame, row_id: str, most_texts: int = 12_000, most_bytes: int = 20_000) -> QualityModel:
+def learn_quality(
+    rows: DataFrame, labels: DataFrame, row_id: str, most_labelled: int = 12_000, most_unlabelled: int = 12_000
+) -> QualityModel:
     """Fit the two views on a random sample of `rows` (text, source, lang).
 
     `labels` has `row_id` and `quality` (1 good, 0 poor) for some of the rows.
-    The sample holds about `most_texts` rows, labelled or not, none with a text
-    above `most_bytes` bytes, so it fits the Spark driver at any table size.
+    The sample holds about `most_labelled` of these and `most_unlabelled` others,
+    each drawn by itself, so a few labels count in a corpus of any size.  Only
+    the texts' features reach the Spark driver.
     """
-    short = rows.where(F.octet_length("text") <= most_bytes).select(row_id, "text", "source", "lang")
-    share = most_texts / max(short.count(), 1)
-    if share < 1:
-        short = short.where(F.pmod(F.xxhash64(row_id, F.lit("quality")), F.lit(1 << 30)) < int(share * (1 << 30)))
     known = labels.where("quality in (0, 1)").select(row_id, F.col("quality").cast("int").alias("good"))
-    sample = short.join(known, row_id, "left").withColumn("good", F.coalesce("good", F.lit(-1)))
-    return QualityModel(sample.toArrow().sort_by(row_id))
+    texts = rows.where("text is not null").select(row_id, "text", "source", "lang").withColumn("key", F.xxhash64(row_id, "text"))
+    keys = texts.select(row_id, "key").join(known, row_id, "left").select("key", F.coalesce("good", F.lit(-1)).alias("good"))
+    has_label = F.col("good") >= 0
+    counts = {r[0]: r[1] for r in keys.groupBy(has_label).count().collect()}
+    labelled, others = (int(min(most / counts.get(x, 1), 1) * (1 << 30)) for x, most in ((True, most_labelled), (False, most_unlabelled)))
+    chosen = keys.where(F.pmod("key", F.lit(1 << 30)) < F.when(has_label, labelled).otherwise(others)).distinct()
+    sample = texts.join(F.broadcast(chosen), "key").select("key", "good", "text", "source", "lang")
+
+    def views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, *found in views_of(batch):
+                lists = [pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1], x.ravel()) for x in found]
+                own = [batch[name][first:last] for name in ("key", "good")]
+                yield pa.RecordBatch.from_arrays([*own, *lists], ["key", "good", "content", "layout", "names"])
+
+    kinds = "key long, good int, content array<double>, layout array<double>, names array<long>"
+    return QualityModel(sample.mapInArrow(views, kinds).toArrow().sort_by([("key", "ascending"), ("good", "ascending")]))
 
 
 def score_quality(rows: DataFrame, row_id: str, model: QualityModel) -> DataFrame:

@@ -28,6 +28,16 @@ def test_quality_of_held_out_texts(spark):
     assert {r.score for r in score_quality(table, "doc_id", unlabelled).collect()} == {1.0}
 
 
+def test_few_labels_in_a_large_corpus(spark):
+    word = "substr(sha2(concat(id, '-', x), 256), 1, 5)"
+    text = f"array_join(transform(sequence(1, 20), x -> concat({word}, if(id % 2 = 0, '###', ''))), ' ') AS text"
+    table = spark.range(400_000).selectExpr("id AS doc_id", text, "'a' AS source", "'en' AS lang")
+    labels = spark.range(0, 400_000, 10_001).selectExpr("id AS doc_id", "int(id % 2) AS quality")
+    model = learn_quality(table, labels, "doc_id")
+    scores = {r.doc_id: r.score for r in score_quality(table.where("doc_id < 100"), "doc_id", model).collect()}
+    assert all((score >= 0.5) == (i % 2 == 1) for i, score in scores.items())
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style><script>var a="</p>";</script></head><body>
 <nav><ul><li><a href="/">Home</a></li><li><a href="/a">About us</a></li></ul></nav><!-- <p>hidden</p> -->
 <div class="ad">Buy now and save.</div><article><h1>A  title &amp; more</h1>
