@@ -1,11 +1,11 @@
-"""Near-duplicate embeddings by sorted projection passes.
+"""Near-duplicate embeddings by codes of random projections.
 
-Each pass gives every vector the signs of a few random projections and orders
-the vectors by these bits, so that close vectors become neighbours.  Vectors
-are compared inside bounded windows of this order: runs with equal leading
-bits, and longer runs cut into windows that are compared pairwise.  Verified
+Each pass gives every vector a code, the signs of a few random projections, so
+that close vectors often get the same one.  Vectors with equal codes are
+compared with each other; large groups are cut into blocks that are compared
+pairwise.  Vectors with different codes aren't compared in that pass.  Verified
 pairs of all passes are united.  The number of bits follows the number of
-vectors, to keep windows small, and the number of passes follows the bits, to
+vectors, to keep groups small, and the number of passes follows the bits, to
 keep the chance of missing a pair at the similarity limit at `miss`.
 """
 
