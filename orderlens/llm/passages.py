@@ -1,10 +1,10 @@
-"""Remove long passages that occur more than once, by compacted word paths.
+"""Remove long passages that occur more than once, by minimizers.
 
-A passage is a window of `window` consecutive words.  Its k-mers (runs of `k`
-words) are the edges of a De Bruijn graph.  Every window is filed under its
-smallest k-mer hash, so equal windows always share a k-mer, and consecutive
-windows with the same k-mer form one nonbranching path: a single row with the
-path's source coordinates and a hash of its words.
+A passage is a window of `window` consecutive words.  Every window is filed
+under its minimizer, the smallest hash of its k-mers (runs of `k` words), so
+equal windows always share a k-mer.  Consecutive windows of a text with the same
+minimizer form one path: a single row with the path's source coordinates and a
+hash of its words.
 
 Spark joins then decide most windows without looking at them again.  A k-mer
 seen once has no repeats.  A k-mer whose paths are all equal repeats along the
