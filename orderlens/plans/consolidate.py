@@ -22,7 +22,7 @@ from orderlens.functions.sql_text import ident
 from orderlens.functions.temporal import parse_date_text_sql, parse_timestamp_text_sql
 from orderlens.functions.text import NULL_MARKERS, null_if_marker_sql
 from orderlens.operators.union import union_all_padded
-from orderlens.sources.shards import read_entity, read_shard
+from orderlens.sources.shards import read_entity, read_shard, require_columns
 
 
 def normalize_text_columns(df: DataFrame) -> DataFrame:
@@ -102,6 +102,8 @@ def load_entities(spark: SparkSession, source_dir: str, present: Collection[str]
     key of the master's inner equi-joins, where a NULL key never matches, so
     dropping by it on every side that has it loses no master row.
     """
+    require_columns(spark, source_dir, schemas.RAW_SHARDS)
+
     def read(name: str) -> DataFrame:
         one_shard = name in ("orders_a", "orders_b")
         raw = read_shard(spark, source_dir, name) if one_shard else read_entity(spark, source_dir, name)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.sql_text import ident
+from orderlens.operators.projection import named_subquery
 from orderlens.operators.storage import create_table_as
 from orderlens.plans.clean import build_clean
 from orderlens.plans.master import CLEAN_CTE_SQL, master_table
@@ -25,7 +26,7 @@ def publish(df: DataFrame, name: str) -> DataFrame:
     return table_scan(spark, name)
 
 
-# What cleaning removes per order status, over the two published tables.
+# What cleaning removes per order status, over the two tables.
 CLEANING_LOSS = """
 SELECT order_status,
        sum(master_rows) AS master_rows, sum(master_orders) AS master_orders,
@@ -33,9 +34,9 @@ SELECT order_status,
 FROM (
   SELECT lower(order_status) AS order_status, count(*) AS master_rows, count(DISTINCT order_id) AS master_orders,
          0L AS clean_rows, 0L AS clean_orders
-  FROM orderlens_master GROUP BY lower(order_status)
+  FROM {master} GROUP BY lower(order_status)
   UNION ALL
-  SELECT order_status, 0L, 0L, count(*), count(DISTINCT order_id) FROM orderlens_clean GROUP BY order_status
+  SELECT order_status, 0L, 0L, count(*), count(DISTINCT order_id) FROM {clean} GROUP BY order_status
 )
 GROUP BY order_status
 """
@@ -45,8 +46,8 @@ def publish_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the master and clean tables as `orderlens_master` and
     `orderlens_clean`; returns rows and orders of both per order status."""
     master = publish(master_table(spark, source_dir), "orderlens_master")
-    publish(build_clean(master), "orderlens_clean")
-    return spark.sql(CLEANING_LOSS)
+    clean = publish(build_clean(master), "orderlens_clean")
+    return named_subquery(spark, CLEANING_LOSS, master=master, clean=clean)
 
 
 # Reference SQL (DuckDB dialect), used to test the answer above.

@@ -34,8 +34,9 @@ def test_last_attempt_of_a_batch_counts(spark, scratch):
     target = orders_stream.StreamTarget(os.path.join(scratch, "snapshots"))
     write = orders_stream._snapshot_writer(target)
     for n in (5, 6):
-        write(spark.createDataFrame([("2021-01", n)], "month string, n int"), 3)
-    assert [tuple(r) for r in orders_stream.latest_snapshot(spark, target).collect()] == [("2021-01", 6)]
+        snapshot = spark.createDataFrame([("2021-01", n)], "month string, n int")
+        write(snapshot, 3)
+    assert [tuple(r) for r in orders_stream.latest_snapshot(spark, target, snapshot.schema).collect()] == [("2021-01", 6)]
 
 
 def test_renamed_column_is_an_error(spark, sf0001, scratch):
