@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlens import schemas
 from orderlens.operators.storage import create_table_as
 from orderlens.operators.union import union_all_positional
-from orderlens.plans import approx, customers, features, order_grain, payments, quality, reports
+from orderlens.plans import approx, customers, features, order_grain, payments, quality, reports, segments, workload
 from orderlens.plans.changes import clean_by_changes
 from orderlens.plans.clean import clean_strict
 from orderlens.plans.consolidate import load_entities, type_orders
@@ -345,6 +345,21 @@ def seller_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return payments.seller_revenue(load_entities(spark, source_dir).items)
 
 
+def payments_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    e = load_entities(spark, source_dir)
+    return payments.payments_by_category(e.items, e.products, e.payments)
+
+
+# Late deliveries ---------------------------------------------------------
+
+def seller_open_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return workload.seller_open_orders(_clean(spark, source_dir))
+
+
+def excess_late_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segments.excess_late_segments(_clean(spark, source_dir))
+
+
 # Estimates ---------------------------------------------------------------
 
 def approx_monthly_distinct_orders(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from orderlens import jobs
-from orderlens.plans import customers, features, order_grain, payments, quality, reports
+from orderlens.plans import customers, features, order_grain, payments, quality, reports, segments, workload
 from orderlens.plans.consolidate import (
     CUSTOMERS_CONSOLIDATED_SQL,
     ORDER_ITEMS_CONSOLIDATED_SQL,
@@ -98,6 +98,9 @@ CASES = {
     ),
     "payment_type_mix": (jobs.payment_type_mix, payments.PAYMENT_TYPE_MIX_SQL),
     "installments_distribution": (jobs.installments_distribution, payments.INSTALLMENTS_DISTRIBUTION_SQL),
+    "payments_by_category": (jobs.payments_by_category, payments.PAYMENTS_BY_CATEGORY_SQL),
+    "seller_open_orders": (jobs.seller_open_orders, workload.SELLER_OPEN_ORDERS_SQL),
+    "excess_late_segments": (jobs.excess_late_segments, segments.EXCESS_LATE_SEGMENTS_SQL),
     "seller_revenue": (jobs.seller_revenue, payments.SELLER_REVENUE_SQL),
 }
 
