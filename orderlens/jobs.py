@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from orderlens import schemas
 from orderlens.operators.storage import create_table_as
 from orderlens.operators.union import union_all_positional
-from orderlens.plans import approx, customers, features, order_grain, payments, quality, reports, segments, workload
+from orderlens.plans import approx, customers, features, order_grain, payments, quality, reports, segments, seller_rates, workload
 from orderlens.plans.changes import clean_by_changes
 from orderlens.plans.clean import clean_strict
 from orderlens.plans.consolidate import load_entities, type_orders
 from orderlens.plans.delivery_risk import late_delivery_risk as score_late_risk
+from orderlens.plans.forecast import category_demand_forecast as forecast_demand
 from orderlens.plans.master import clean_orders, clean_table, master_table
 from orderlens.plans.named_tables import publish_tables
+from orderlens.plans.rate_shifts import late_rate_shifts as find_rate_shifts
 from orderlens.plans.suite import run_report_suite
 from orderlens.session import new_run_path
 from orderlens.sources.csv import csv_export, csv_load
@@ -331,6 +333,10 @@ def categories_bought_together(spark: SparkSession, source_dir: str) -> DataFram
     return customers.categories_bought_together(_clean(spark, source_dir))
 
 
+def time_to_second_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.time_to_second_order(clean_orders(spark, source_dir))
+
+
 # Payment and seller summaries --------------------------------------------
 
 def payment_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -360,6 +366,20 @@ def excess_late_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return segments.excess_late_segments(_clean(spark, source_dir))
 
 
+def late_rate_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return find_rate_shifts(_clean(spark, source_dir))
+
+
+def seller_late_rate_adjusted(spark: SparkSession, source_dir: str) -> DataFrame:
+    return seller_rates.seller_late_rate_adjusted(_clean(spark, source_dir))
+
+
+# Demand ------------------------------------------------------------------
+
+def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast_demand(_clean(spark, source_dir))
+
+
 # Estimates ---------------------------------------------------------------
 
 def approx_monthly_distinct_orders(spark: SparkSession, source_dir: str) -> DataFrame:

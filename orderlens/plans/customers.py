@@ -105,6 +105,30 @@ def customer_rfm_scores(clean: DataFrame) -> DataFrame:
     )
 
 
+def time_to_second_order(clean: DataFrame) -> DataFrame:
+    """`days, at_risk, second_orders, chance_percentage`: the chance that a customer
+    has ordered again by each day after the first order.
+
+    Customers with one order have waited up to the latest order of all and may
+    still return, so they count among those at risk for that long (the
+    Kaplan-Meier estimate).  Days are complete ones; rows without a purchase time
+    are ignored.
+    """
+    bought = filter_not_null(clean, ["order_purchase_timestamp"])
+    orders = bought.groupBy("customer_id", "order_id").agg(F.min("order_purchase_timestamp").alias("at"))
+    orders = create_table_as(orders, new_run_path(clean.sparkSession, "customer_orders"))
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy("at", "order_id"))
+    first_two = orders.withColumn("place", place).where("place <= 2").groupBy("customer_id")
+    waits = first_two.agg(F.min("at").alias("first"), F.max("at").alias("second"), (F.count(F.lit(1)) == 2).alias("returned"))
+    until = F.when(F.col("returned"), F.col("second")).otherwise(orders.agg(F.max("at")).scalar())
+    days = F.timestamp_diff("DAY", F.col("first"), until).cast("int")
+    # One row a day from here on.
+    counts = waits.groupBy(days.alias("days")).agg(F.count(F.lit(1)).alias("customers"), F.count_if("returned").alias("second_orders"))
+    counts = counts.withColumn("at_risk", F.sum("customers").over(Window.orderBy(F.desc("days")))).where("second_orders > 0")
+    waiting = F.product(1 - F.col("second_orders") / F.col("at_risk")).over(Window.orderBy("days"))
+    return counts.select("days", "at_risk", "second_orders", (100 * (1 - waiting)).alias("chance_percentage"))
+
+
 def categories_bought_together(clean: DataFrame) -> DataFrame:
     """Pairs of categories that share orders, with the orders of both and of
     each, and the lift: how many times more often they meet than by chance.
@@ -176,3 +200,22 @@ SELECT a.category AS category_a, b.category AS category_b, count(*) AS orders_to
 FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.category < b.category
 JOIN sizes sa ON sa.category = a.category JOIN sizes sb ON sb.category = b.category
 GROUP BY 1, 2, 4, 5""")
+
+
+TIME_TO_SECOND_ORDER_SQL = over_clean("""
+, orders AS (
+  SELECT customer_id, order_id, min(order_purchase_timestamp) AS t FROM clean
+  WHERE order_purchase_timestamp IS NOT NULL GROUP BY ALL
+),
+waits AS (
+  SELECT count(*) > 1 AS returned,
+         date_sub('day', min(t), CASE WHEN count(*) > 1 THEN list_sort(list(t))[2] ELSE (SELECT max(t) FROM orders) END) AS wait
+  FROM orders GROUP BY customer_id
+),
+finished AS (
+  SELECT CAST(wait AS INTEGER) AS days, (SELECT count(*) FROM waits o WHERE o.wait >= w.wait) AS at_risk, count(*) AS second_orders
+  FROM waits w WHERE returned GROUP BY wait
+)
+SELECT days, at_risk, second_orders,
+       100 * (1 - (SELECT product(1 - o.second_orders / o.at_risk) FROM finished o WHERE o.days <= f.days)) AS chance_percentage
+FROM finished f""")

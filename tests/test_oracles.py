@@ -36,6 +36,7 @@ CASES = {
     "sql_tables_publish": (jobs.sql_tables_publish, CLEANING_LOSS_SQL),
     "customer_cohort_retention": (jobs.customer_cohort_retention, customers.CUSTOMER_COHORT_RETENTION_SQL),
     "customer_rfm_scores": (jobs.customer_rfm_scores, customers.CUSTOMER_RFM_SCORES_SQL),
+    "time_to_second_order": (jobs.time_to_second_order, customers.TIME_TO_SECOND_ORDER_SQL),
     "categories_bought_together": (jobs.categories_bought_together, customers.CATEGORIES_BOUGHT_TOGETHER_SQL),
     "master_csv_round_trip": (jobs.master_csv_round_trip, MASTER_TABLE_SQL),
     "raw_shard_profile": (jobs.raw_shard_profile, quality.RAW_SHARD_PROFILE_SQL),
