@@ -20,6 +20,7 @@ from orderlens.plans.changes import clean_by_changes
 from orderlens.plans.clean import clean_strict
 from orderlens.plans.consolidate import load_entities, type_orders
 from orderlens.plans.delivery_risk import late_delivery_risk as score_late_risk
+from orderlens.plans.directory import customer_directory
 from orderlens.plans.forecast import category_demand_forecast as forecast_demand
 from orderlens.plans.master import clean_orders, clean_table, master_table
 from orderlens.plans.named_tables import publish_tables
@@ -192,6 +193,12 @@ def order_facts_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return create_table_as(features.order_facts(e.orders, e.items, e.payments), new_run_path(spark, "order_facts"))
 
 
+def customer_directory_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One standardised row per customer, stored as Parquet."""
+    directory = customer_directory(load_entities(spark, source_dir).customers)
+    return create_table_as(directory, new_run_path(spark, "customer_directory"))
+
+
 def late_delivery_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chance of late delivery for recent orders, learnt from earlier ones."""
     return score_late_risk(order_facts_build(spark, source_dir))
