@@ -13,10 +13,13 @@ BLOCK_TAGS = frozenset(
     "th thead title tr ul".split()
 )
 CLOSED_BY_NEXT = frozenset("dd dt li option p td th tr".split())
-UNSEEN = "script|style|template|noscript|svg|textarea|select|iframe|object"
+# Content up to the end tag is not read.  Without an end tag, that of the first kind runs to the end of the page.
+UNSEEN_TEXT, UNSEEN_TAGS = "script|style|textarea|iframe", "template|noscript|svg|select|object"
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<(?P<unseen>{UNSEEN})\b[^>]*+>.*?(?:</(?P=unseen)\s*>|\Z)"
+    rf"|<(?P<unseen_text>{UNSEEN_TEXT})(?=[\s/>])[^>]*+>.*?(?:</(?P=unseen_text)\s*>|\Z)"
+    r"|<svg(?=[\s/])[^>]*+(?<=/)>"
+    rf"|<(?P<unseen>{UNSEEN_TAGS})(?=[\s/>])[^>]*+>.*?</(?P=unseen)\s*>"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[a-z!?/][^>]*+(?:>|\Z)"
     r"|(?P<text>[^<]++|<)",
@@ -24,7 +27,8 @@ TOKEN = re.compile(
 )
 NAMES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-DEEPEST, BUCKETS = 24, 512
+BUCKETS = 512
+MOST_STEPS = 12  # further names of a tag are as near to its text as the one before them
 
 
 @dataclass
@@ -35,22 +39,26 @@ class Block:
 
 
 class PathTable:
-    """Numbers the tag paths seen so far and keeps the hashed names on each."""
+    """Numbers the tag paths seen so far and keeps the hashed names on each.
+
+    A path has a length in names, and the last place of every name on it.
+    """
 
     def __init__(self):
         self.numbers: dict[tuple[int, str, str], int] = {}
-        self.names: list[tuple[int, ...]] = [()]
+        self.names: list[tuple[int, dict[int, int]]] = [(0, {})]
 
     def below(self, parent: int, tag: str, attributes: str) -> int:
         number = self.numbers.get((parent, tag, attributes))
         if number is None:
             parts = [tag]
             for values in NAMES.findall(attributes):
-                parts += [part.lower() for part in NAME_PARTS.findall("".join(values)[:200])][:6]
+                parts += [part.lower() for part in NAME_PARTS.findall("".join(values))]
+            length, places = self.names[parent]
             # The last tag also counts as a name of its own: <p> in <footer> is not <footer> in <p>.
-            own = tuple(zlib.crc32(part.encode()) % BUCKETS for part in parts)
+            own = {zlib.crc32(part.encode()) % BUCKETS: length + min(i, MOST_STEPS) for i, part in enumerate(parts)}
             number = self.numbers[(parent, tag, attributes)] = len(self.names)
-            self.names.append((self.names[parent] + own)[-DEEPEST:])
+            self.names.append((length + min(len(parts), MOST_STEPS + 1), places | own))
         return number
 
 

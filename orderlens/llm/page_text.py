@@ -53,8 +53,8 @@ def path_vectors(paths: PathTable, numbers: np.ndarray) -> np.ndarray:
     """Names on each path; those near the text count more."""
     out = np.zeros((len(numbers), BUCKETS), dtype=np.float32)
     for row, number in enumerate(numbers):
-        names = paths.names[number]
-        np.maximum.at(out[row], list(names), 0.9 ** np.arange(len(names))[::-1])
+        length, places = paths.names[number]
+        out[row, list(places)] = 0.9 ** (length - 1 - np.array(list(places.values()), dtype=float))
     return out
 
 

@@ -10,6 +10,7 @@ combined.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -79,7 +80,7 @@ def name_buckets(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 
 def hash_text(text: str) -> int:
-    return int.from_bytes(text.encode("utf-8", "surrogatepass")[-8:], "little")
+    return zlib.crc32(text.encode("utf-8", "surrogatepass"))
 
 
 def views_of(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:

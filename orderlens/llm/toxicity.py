@@ -48,7 +48,7 @@ def without_near_copies(texts: list[str]) -> list[int]:
     return sorted(kept.values())
 
 
-def learn_terms(texts: list[str], toxic: list[bool], most_terms: int = 200) -> list[Term]:
+def learn_terms(texts: list[str], toxic: list[bool]) -> list[Term]:
     """Words and stems that tell toxic texts from others.
 
     Near copies of a text share all their words, so they count once.  Terms are
@@ -74,7 +74,7 @@ def learn_terms(texts: list[str], toxic: list[bool], most_terms: int = 200) -> l
     strong = {x for x in seen if seen[x] >= PRECISION * (seen[x] + clean[x]) and evidence(x) >= EVIDENCE}
     terms, left = [], [features & strong for features in with_stems]
     gain = Counter(x for features in left for x in features)
-    while gain and len(terms) < most_terms:
+    while gain:
         # Of equally good ones a word goes before a stem, and a short stem before a long one.
         best = max(gain, key=lambda x: (gain[x] * seen[x] / (seen[x] + clean[x]), x[-1] != "*", -len(x), x))
         if gain[best] < LEAST_TEXTS:
@@ -87,7 +87,7 @@ def learn_terms(texts: list[str], toxic: list[bool], most_terms: int = 200) -> l
         gain = Counter({x: n for x, n in gain.items() if n > 0})
     for x in sorted(strong.difference(terms), key=lambda x: (-evidence(x), x[-1] == "*", x)):
         wider = x[-1] == "*" and any(t.startswith(x[:-1]) for t in terms)
-        if len(terms) < most_terms and not wider and not any(t[-1] == "*" and x.startswith(t[:-1]) for t in terms):
+        if not wider and not any(t[-1] == "*" and x.startswith(t[:-1]) for t in terms):
             terms.append(x)
     weight = {x: (seen[x] + 1) / (seen[x] + clean[x] + 1.02) for x in terms}
     learned = [Term(x.rstrip("*"), x[-1] == "*", 0, weight[x]) for x in terms]

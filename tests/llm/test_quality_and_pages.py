@@ -4,11 +4,13 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from orderlens.llm.page_blocks import PathTable
 from orderlens.llm.page_text import extract_main_text
-from orderlens.llm.quality import learn_quality, score_quality
+from orderlens.llm.quality import learn_quality, name_buckets, score_quality
 from tests.llm.texts import SCHEMA, corpus, words
 
 
@@ -56,6 +58,29 @@ def test_main_text_of_pages(spark):
     assert found[2] == found[3] == "" and len(found) == 5
 
 
+@pytest.mark.parametrize("icon", ["<svg/>", '<svg class="x" />', "<svg-icon>", "<select-box>", "<template-card>", "<object>", "<svg><p>Menu</p></svg>"])
+def test_icons_do_not_hide_the_article(spark, icon):
+    pages = [(1, PAGE), (2, PAGE.replace("<article>", icon + "<article>"))]
+    found = extract_main_text(spark.createDataFrame(pages, "page_id long, html string"), "page_id", "html").collect()
+    assert len({r.text for r in found}) == 1 and "The first paragraph" in found[0].text
+
+
+def test_every_name_on_a_path_counts():
+    paths = PathTable()
+    many = " ".join(f"w{'abcdefghijklmnop'[i]}" for i in range(16))
+    number = paths.below(paths.below(0, "footer", ""), "div", f'class="{many} comments"')
+    assert len(paths.names[number][1]) == len({"footer", "div", "comments", *many.split()})
+    for _ in range(100):
+        number = paths.below(number, "div", "")
+    assert len(paths.names[number][1]) == 19
+
+
+def test_names_with_one_ending_are_told_apart():
+    names = ["news.example.com", "spam.example.com", "news.example.org", "news.example.com", None]
+    buckets = name_buckets(pa.array(names)).tolist()
+    assert buckets[0] == buckets[3] and len(set(buckets)) == 4
+
+
 @pytest.mark.parametrize("rows", [corpus() + corpus()[:2], []], ids=["odd", "empty"])
 def test_pipeline(spark, tmp_path, rows):
     spark.createDataFrame(rows, SCHEMA).write.parquet(os.path.join(tmp_path, "documents.parquet"))

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from orderlens.llm.term_automaton import Term, TermAutomaton, read_letters
-from orderlens.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
+from orderlens.llm.toxicity import ToxicityModel, learn_terms, learn_toxicity, score_toxicity
 from tests.llm.texts import SCHEMA, corpus, words
 
 
@@ -57,3 +57,11 @@ def test_rare_terms_of_eight_thousand_texts(spark):
     table = spark.createDataFrame([(t, i < 4 * len(bad)) for i, t in enumerate(texts)], "text string, toxic boolean")
     model = learn_toxicity(table, "text", F.col("toxic"))
     assert {t.text for t in model.terms} >= set(bad)
+
+
+def test_every_term_with_evidence_is_kept():
+    rng = random.Random(6)
+    bad = [f"{a}{b}{c}zzl" for a in "bdfgkp" for b in "aeiou" for c in "bdfgkmp"]  # made-up insults
+    texts = [" ".join([*words(rng, 5), bad[i // 5]] if i < 5 * len(bad) else words(rng, 5)) for i in range(14_000)]
+    terms = learn_terms(texts, [i < 5 * len(bad) for i in range(len(texts))])
+    assert len(bad) > 200 and {t.text for t in terms} >= set(bad)
