@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.stored import stored
@@ -86,43 +86,45 @@ def mix_sources(
             "size",
             "source_size",
             "target",
-            (F.col("whole") + (F.col("hash") < F.col("threshold")).cast("int")).alias("copies"),
+            F.least(F.col("whole") + (F.col("hash") < F.col("threshold")).cast("int"), F.lit(repeats)).alias("copies"),
         )
     )
 
 
 def find_thresholds(slim: DataFrame, sources: list[str | None], budgets: list[float]) -> list[int]:
-    """Per source, the hash below which the sizes come nearest to the budget."""
+    """Per source, the hash below which the sizes come nearest to the budget.
+
+    Running sums over a source's buckets are taken in Spark; one row a source
+    comes back from each level.
+    """
     spark = slim.sparkSession
     prefixes, left = [0] * len(sources), list(budgets)
     for level in range(LEVELS):
         shift = (LEVELS - 1 - level) * BITS
         table = spark.createDataFrame(
-            list(zip(sources, range(len(sources)), prefixes)), "source string, number int, prefix long"
+            list(zip(sources, range(len(sources)), prefixes, left)), "source string, number int, prefix long, budget double"
         )
-        bucket = F.shiftright("hash", shift)
         histogram = (
             slim.alias("r")
             .join(F.broadcast(table).alias("p"), F.col("r.source").eqNullSafe(F.col("p.source")))
             .where(F.shiftright("hash", shift + BITS) == F.col("prefix"))
-            .groupBy("number", bucket.alias("bucket"))
+            .groupBy("number", "budget", F.shiftright("hash", shift).alias("bucket"))
             .agg(F.sum("size").alias("size"))
         )
-        running: dict[int, list[tuple[int, int]]] = {}
-        for row in histogram.orderBy("number", "bucket").toPandas().itertuples():  # at most 2**BITS rows a source
-            running.setdefault(row.number, []).append((int(row.bucket), int(row.size)))
-        for i, prefix in enumerate(prefixes):
-            prefixes[i] = prefix << BITS
-            for bucket_number, size in running.get(i, []):
-                prefixes[i] = bucket_number
-                last = level == LEVELS - 1
-                if size > left[i] and not (last and size - left[i] < left[i]):
-                    break
-                left[i] -= size
-                prefixes[i] = bucket_number + 1
-                if left[i] <= 0:
-                    break
-            # The budget ends at a bucket's edge: later levels find nothing to add there.
+        reached = F.sum("size").over(Window.partitionBy("number").orderBy("bucket"))
+        ends = F.when(F.col("reached") >= F.col("budget"), F.struct("bucket", "size", "reached"))
+        found = histogram.withColumn("reached", reached).groupBy("number").agg(
+            F.min(ends).alias("end"), F.max("bucket").alias("last"), F.sum("size").alias("size")
+        )
+        prefixes = [prefix << BITS for prefix in prefixes]
+        for row in found.collect():
+            i = row.number
+            if row.end is None:  # the budget is larger than all that is left
+                prefixes[i], left[i] = row.last + 1, left[i] - row.size
+                continue
+            over, under = row.end.reached - left[i], left[i] - (row.end.reached - row.end.size)
+            whole = over == 0 or level == LEVELS - 1 and over < under
+            prefixes[i], left[i] = (row.end.bucket + 1, -over) if whole else (row.end.bucket, under)
     return prefixes
 
 

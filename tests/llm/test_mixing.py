@@ -1,10 +1,11 @@
 """Mixed sources: targets, words taken, reruns."""
 
+import random
 from collections import Counter
 
 import pytest
 
-from orderlens.llm.mixing import capped_targets, mix_sources, rising_weights, word_count
+from orderlens.llm.mixing import capped_targets, find_thresholds, mix_sources, rising_weights, word_count
 from tests.llm.texts import SCHEMA, corpus
 
 
@@ -30,6 +31,27 @@ def test_sources_come_near_their_targets(spark):
     assert sorted(map(tuple, found), key=str) == sorted(map(tuple, again), key=str)
 
 
+def nearest_threshold(rows, budget):
+    """The hash below which the sizes come nearest to the budget, by sorting all rows."""
+    total, best = 0, (budget, 0)
+    for value, size in sorted(rows):
+        total += size
+        best = min(best, (abs(total - budget), value + 1))
+    return best[0]
+
+
+def test_thresholds_equal_a_sort(spark):
+    rng = random.Random(7)
+    rows = [(str(rng.randrange(300)), rng.getrandbits(36), rng.randint(0, 50)) for _ in range(6000)]
+    table = spark.createDataFrame(rows, "source string, hash long, size long")
+    sources = sorted({r[0] for r in rows})
+    own = {s: [r[1:] for r in rows if r[0] == s] for s in sources}
+    budgets = [rng.choice([0.0, 1.5, rng.random() * 600, 10_000.0]) for _ in sources]
+    for source, budget, threshold in zip(sources, budgets, find_thresholds(table, sources, budgets)):
+        taken = sum(size for value, size in own[source] if value < threshold)
+        assert abs(taken - budget) == pytest.approx(nearest_threshold(own[source], budget))
+
+
 def test_odd_and_empty_tables(spark):
     rows = corpus()
     found = mix_sources(spark.createDataFrame(rows + rows[:2], SCHEMA), "doc_id", "source", word_count("text"), rising_weights).collect()
