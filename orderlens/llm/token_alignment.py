@@ -5,9 +5,10 @@ tokenizers' tokens are merged (`merge_path`), which gives every pair of
 overlapping tokens; where both end at the same byte, a group of tokens closes.
 
 How often two token ids overlap is counted over all texts.  Each slice of texts
-lists its different id pairs with their numbers, Spark adds these up and sends
-each slice the totals of its own pairs, so no task needs all of them and a very
-frequent pair is one row a slice.
+lists its different links (two ids, and which of the tokens end there) with their
+numbers, and holds its tokens as places in that list.  Spark adds the numbers up
+and sends each slice the totals of its own list, so no task needs all of them and
+a very frequent pair is a few rows a slice.
 """
 
 from __future__ import annotations
@@ -19,9 +20,11 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +34,7 @@ from orderlens.llm.merge_path import overlaps
 from orderlens.llm.pieces import SPACE_MARK, spread
 from orderlens.llm.stored import stored
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 # How byte-level BPE splits a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -125,8 +128,9 @@ def one_list(values: pa.Array) -> pa.Array:
 
 
 def align_slices(rows: DataFrame, byte_level: str, piece_model: bytes, kind: str) -> DataFrame:
-    """Slices of encoded texts: ids of both tokenizers, which of them end at each
-    step through the text (1: the first's, 2: the second's, 3: both), and id pairs."""
+    """Slices of aligned texts: their different links, and all links as compressed
+    places among these.  `ends` tells which token ends with a link: 1 the first
+    tokenizer's, 2 the second's, 3 both."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = encoders(byte_level, piece_model)
@@ -140,24 +144,21 @@ def align_slices(rows: DataFrame, byte_level: str, piece_model: bytes, kind: str
                 (a_ids, b_ids), (a_bounds, b_bounds) = encode_slice(batch["text"][first:last].to_pylist(), both)
                 i, j = overlaps(np.cumsum(both[0].bytes.counts[a_ids]), np.cumsum(both[1].bytes.counts[b_ids]))
                 ends = 1 * (np.diff(i, append=len(a_ids)) > 0) + 2 * (np.diff(j, append=len(b_ids)) > 0)
-                pairs, times = np.unique(a_ids[i] << 32 | b_ids[j], return_counts=True)
+                places, links = pd.factorize(a_ids[i] << 34 | b_ids[j] << 2 | ends)
                 columns = {
                     "slice": pa.array([number]),
                     "row_ids": one_list(batch["row_id"][first:last]),
-                    "a": pa.array([a_ids.astype(np.uint32).tobytes()]),
-                    "b": pa.array([b_ids.astype(np.uint32).tobytes()]),
-                    "ends": pa.array([ends.astype(np.uint8).tobytes()]),
-                    "a_bounds": one_list(pa.array(a_bounds)),
-                    "b_bounds": one_list(pa.array(b_bounds)),
-                    "pairs": one_list(pa.array(pairs)),
-                    "times": one_list(pa.array(times)),
+                    "bounds": one_list(pa.array(np.searchsorted(i, a_bounds))),
+                    "places": pa.array([zstandard.compress(places.astype(np.min_scalar_type(len(links))).tobytes())]),
+                    "links": one_list(pa.array(links.astype(np.int64))),
+                    "times": one_list(pa.array(np.bincount(places, minlength=len(links)))),
                 }
                 yield pa.RecordBatch.from_pydict(columns)
                 number += 1
                 first = last
 
-    columns = f"slice long, row_ids array<{kind}>, a binary, b binary, ends binary, a_bounds array<long>, b_bounds array<long>"
-    return rows.mapInArrow(align, columns + ", pairs array<long>, times array<long>")
+    columns = f"slice long, row_ids array<{kind}>, bounds array<long>, places binary, links array<long>, times array<long>"
+    return rows.mapInArrow(align, columns)
 
 
 def group_texts(a: np.ndarray, b: np.ndarray, a_last: np.ndarray, b_last: np.ndarray, bounds: np.ndarray) -> list[str]:
@@ -174,31 +175,30 @@ def group_texts(a: np.ndarray, b: np.ndarray, a_last: np.ndarray, b_last: np.nda
     return ["".join(parts[s:e])[:-1] for s, e in zip(bounds[:-1], bounds[1:])]
 
 
-def finish_slice(row: dict, pairs: pa.Table) -> dict:
-    """One row per text of a slice, from the slice and the totals of its id pairs."""
-    a, b = (np.frombuffer(row[x], dtype=np.uint32).astype(np.int64) for x in "ab")
-    ends = np.frombuffer(row["ends"], dtype=np.uint8).astype(np.int64)
-    a_bounds, b_bounds = np.array(row["a_bounds"]), np.array(row["b_bounds"])
-    a_ends, b_ends = ends & 1, ends >> 1
-    i, j = np.cumsum(a_ends) - a_ends, np.cumsum(b_ends) - b_ends
-    order = np.argsort(pairs["pair"].to_numpy())
-    at = np.searchsorted(pairs["pair"].to_numpy(), a[i] << 32 | b[j], sorter=order)
-    at = order[at] if len(order) else at
+def finish_slice(bounds: np.ndarray, places: bytes, links: np.ndarray, totals: pa.Table) -> dict:
+    """One row per text of a slice; `totals` has the numbers of its links' id pairs in all texts."""
+    places = np.frombuffer(zstandard.decompress(places), dtype=np.min_scalar_type(len(links)))
+    total, best = np.zeros(len(links), dtype=np.int64), np.zeros(len(links), dtype=np.int64)
+    total[totals["place"].to_numpy()] = totals["total"].to_numpy()
+    best[totals["place"].to_numpy()] = totals["best"].to_numpy()
 
-    links = np.searchsorted(i, a_bounds)
-
-    def per_text(values: np.ndarray) -> np.ndarray:
-        return np.diff(np.concatenate([[0], np.cumsum(values)])[links])
+    def running(values: np.ndarray) -> np.ndarray:
+        return np.concatenate([[0], np.cumsum(values[places])])[bounds]
 
+    ends = (links & 3)[places]
     together = ends == 3
+    a, b = ((links >> shift)[places][(ends & bit) > 0] for shift, bit in ((34, 1), (2, 2)))
+    b &= 2**32 - 1
+    a_last, b_last = (together[(ends & bit) > 0].astype(np.int64) for bit in (1, 2))
+    a_bounds, b_bounds = running(links & 1), running(links >> 1 & 1)
     return {
         "n_a": np.diff(a_bounds),
         "n_b": np.diff(b_bounds),
-        "n_groups": per_text(together),
-        "n_links": np.diff(links),
-        "n_best": per_text(pairs["best"].to_numpy()[at]),
-        "count_sum": per_text(pairs["total"].to_numpy()[at]),
-        "groups": group_texts(a, b, together[a_ends == 1].astype(int), together[b_ends == 1].astype(int), a_bounds + b_bounds),
+        "n_groups": np.diff(running(links & 3 == 3)),
+        "n_links": np.diff(bounds),
+        "n_best": np.diff(running(best)),
+        "count_sum": np.diff(running(total)),
+        "groups": group_texts(a, b, a_last, b_last, a_bounds + b_bounds),
     }
 
 
@@ -221,17 +221,19 @@ def align_tokens(rows: DataFrame, row_id: str, text: str, byte_level_file: str,
     kind = dict(slim.dtypes)["row_id"]
     with open(byte_level_file, encoding="utf-8") as a, open(piece_file, "rb") as b:
         slices = stored(align_slices(slim, a.read(), b.read(), kind), "aligned_slices")
-    listed = slices.select(F.col("slice").alias("owner"), F.inline(F.arrays_zip("pairs", "times"))).withColumnRenamed("pairs", "pair")
+    listed = slices.select(F.col("slice").alias("owner"), F.posexplode(F.arrays_zip("links", "times")).alias("place", "link"))
+    listed = listed.select("owner", "place", F.shiftright("link.links", 2).alias("pair"), F.col("link.times").alias("times"))
     totals = stored(listed.groupBy("pair").agg(F.sum("times").alias("total")).withColumn("b", F.expr("pair & 4294967295")), "pair_totals")
     most = totals.groupBy("b").agg(F.max("total").alias("most"))
-    known = totals.join(most, "b").select("pair", "total", (F.col("total") == F.col("most")).alias("best"))
-    wanted = listed.select("owner", "pair").join(known, "pair")
+    known = totals.join(most, "b").select("pair", "total", (F.col("total") == F.col("most")).cast("int").alias("best"))
+    wanted = listed.join(known, "pair").select("owner", "place", "total", "best")
 
-    def finish(texts: pa.Table, pairs: pa.Table) -> pa.Table:
-        found = finish_slice({c: texts[c][0].as_py() for c in texts.column_names if c != "row_ids"}, pairs)
+    def finish(texts: pa.Table, totals: pa.Table) -> pa.Table:
+        bounds, links = (texts[c].combine_chunks().flatten().to_numpy() for c in ("bounds", "links"))
+        found = finish_slice(bounds, texts["places"][0].as_py(), links, totals)
         return pa.table({"row_id": texts["row_ids"].combine_chunks().flatten(), **found})
 
-    grouped = slices.drop("pairs", "times").groupBy("slice").cogroup(wanted.groupBy("owner"))
+    grouped = slices.drop("times").groupBy("slice").cogroup(wanted.groupBy("owner"))
     return grouped.applyInArrow(finish, f"row_id {kind}, {COLUMNS}").withColumnRenamed("row_id", row_id)
 
 
