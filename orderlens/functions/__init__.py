@@ -2,8 +2,7 @@
 decimal rounding.  All are built-in Spark expressions, so they stay inside
 whole-stage code generation."""
 
-from orderlens.functions.logic import case_when
-from orderlens.functions.numeric import rounded_ratio, round_half_up, scale_value
+from orderlens.functions.numeric import rounded_ratio
 from orderlens.functions.temporal import (
     cast_date,
     cast_datetime,
@@ -16,11 +15,10 @@ from orderlens.functions.temporal import (
     parse_date_text,
     parse_timestamp_text,
 )
-from orderlens.functions.text import accent_fold, lower_text, null_if_marker
+from orderlens.functions.text import accent_fold, null_if_marker
 
 __all__ = [
     "accent_fold",
-    "case_when",
     "cast_date",
     "cast_datetime",
     "compare_temporal",
@@ -28,12 +26,9 @@ __all__ = [
     "elapsed_minutes",
     "is_valid_date_text",
     "is_valid_timestamp_text",
-    "lower_text",
     "month_label",
     "null_if_marker",
     "parse_date_text",
     "parse_timestamp_text",
-    "round_half_up",
     "rounded_ratio",
-    "scale_value",
 ]

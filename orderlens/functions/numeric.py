@@ -15,17 +15,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def round_half_up(c: Column | str, places: int = 0) -> Column:
-    """ROUND to `places`, ties away from zero (not banker's rounding)."""
-    return F.round(_col(c), places)
-
-
-def scale_value(c: Column | str, times: int = 1, per: int = 1) -> Column:
-    """c * times / per in decimal; NULL when per is 0."""
-    value = (_col(c).cast("decimal(27,10)") * F.lit(times).cast("decimal(10,0)")).cast("decimal(38,20)")
-    return F.try_divide(value, F.lit(per).cast("decimal(18,0)"))
-
-
 def rounded_ratio(numerator: Column | str, denominator: Column | str, places: int, factor: int = 1) -> Column:
     """factor * numerator / denominator rounded half away from zero to
     `places`, as DOUBLE.  NULL when the denominator is 0 or NULL.

@@ -32,11 +32,6 @@ def null_if_marker(name: str) -> Column:
     return F.expr(null_if_marker_sql(name))
 
 
-def lower_text(c: Column | str) -> Column:
-    """Lowercase only: no trimming and no accent folding."""
-    return F.lower(_col(c))
-
-
 @lru_cache(maxsize=1)
 def _precomposed_to_base() -> tuple[str, str]:
     """Every precomposed character whose canonical decomposition (NFD) is one

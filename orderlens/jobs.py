@@ -25,6 +25,7 @@ from orderlens.plans.forecast import category_demand_forecast as forecast_demand
 from orderlens.plans.master import clean_orders, clean_table, master_table
 from orderlens.plans.named_tables import publish_tables
 from orderlens.plans.rate_shifts import late_rate_shifts as find_rate_shifts
+from orderlens.plans.shard_difference import shard_difference
 from orderlens.plans.suite import run_report_suite
 from orderlens.session import new_run_path
 from orderlens.sources.csv import csv_export, csv_load
@@ -161,6 +162,11 @@ def conflicting_product_copies(spark: SparkSession, source_dir: str) -> DataFram
     return quality.conflicting_product_copies(load_entities(spark, source_dir).products)
 
 
+def product_shard_difference(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product rows that only one of the two shards holds, or holds more often."""
+    return shard_difference(read_shard(spark, source_dir, "products_a"), read_shard(spark, source_dir, "products_b"))
+
+
 def order_payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.order_payment_reconciliation(load_entities(spark, source_dir))
 

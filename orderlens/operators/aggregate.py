@@ -16,26 +16,6 @@ from pyspark.sql import functions as F
 from orderlens.functions import rounded_ratio
 
 
-def count_rows(df: DataFrame) -> DataFrame:
-    """COUNT(*) as one row `row_count`."""
-    return df.agg(F.count(F.lit(1)).alias("row_count"))
-
-
-def count_non_null(c: str) -> Column:
-    """Non-NULL values, duplicates included."""
-    return F.count(c)
-
-
-def count_distinct(c: str) -> Column:
-    """Exact distinct count, ignoring NULL."""
-    return F.count_distinct(c)
-
-
-def sum_values(c: str) -> Column:
-    """Sum; NULL on empty input."""
-    return F.sum(c)
-
-
 def average(c: str, places: int | None = None) -> Column:
     """Mean of an integer or decimal column over its non-NULL values, in exact
     decimal arithmetic (an integer mean is not a DOUBLE average).  With
@@ -53,10 +33,6 @@ def aggregate_ratio(value: str, key: str, factor: int = 1, places: int = 2) -> C
     return rounded_ratio(F.sum(value), F.count_distinct(key), places, factor=factor)
 
 
-def group_by(df: DataFrame, keys: Sequence[str | Column], aggs: Sequence[Column]) -> DataFrame:
-    return df.groupBy(*keys).agg(*aggs)
-
-
 def having(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column], cond_column: Column, cond) -> DataFrame:
     """Group, then keep groups whose hidden aggregate satisfies `cond`; the
     hidden aggregate is not in the output."""

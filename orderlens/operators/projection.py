@@ -1,4 +1,4 @@
-"""Projections and filters: all columns, picked and renamed columns, string
+"""Projections and filters: picked and renamed columns, string
 equality filters and named intermediate results for Spark SQL.
 
 All are plain projections or filters, so Catalyst prunes the unused columns
@@ -13,11 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def project_star(df: DataFrame, alias: str | None = None) -> DataFrame:
-    """All columns, or all columns of the side named `alias` of a join."""
-    return df.select(f"{alias}.*" if alias else "*")
-
-
 def project_alias(df: DataFrame, cols: Sequence[str], renames: Mapping[str, str] | None = None) -> DataFrame:
     """The columns `cols` in that order, each renamed by `renames` where it
     has an entry (for example price to item_price)."""

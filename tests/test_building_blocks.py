@@ -10,9 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.functions import case_when
 from orderlens.operators.aggregate import aggregate_ratio, average
-from orderlens.operators.projection import filter_equals, named_subquery, project_alias, project_star
+from orderlens.operators.projection import filter_equals, named_subquery, project_alias
 from orderlens.operators.table_ops import typed_table
 
 
@@ -30,10 +29,7 @@ def lines(spark):
     return spark.createDataFrame(rows, schema)
 
 
-def test_project_star_and_alias(lines):
-    assert project_star(lines).columns == lines.columns
-    joined = lines.alias("l").join(lines.select("order_id").alias("r"), "order_id")
-    assert project_star(joined, "l").columns == lines.columns
+def test_project_alias(lines):
     renamed = project_alias(lines, ["value", "order_id"], {"value": "total_payment_value"})
     assert renamed.columns == ["total_payment_value", "order_id"]
     with pytest.raises(ValueError):
@@ -55,12 +51,6 @@ def test_named_subquery(spark, lines):
     assert {r.status: r.n for r in df.collect()} == {"delivered": 3, "Delivered": 1, "delivered ": 1}
 
 
-def test_case_when_null_condition_takes_else(lines):
-    flagged = lines.select("order_id", case_when(F.col("days") > 2, F.lit(1), F.lit(0)).alias("f"))
-    got = {(r.order_id, r.f) for r in flagged.collect()}
-    assert ("o3", 0) in got and ("o2", 1) in got and ("o4", 0) in got
-
-
 def test_average_is_exact_decimal(spark):
     df = spark.createDataFrame([(1,), (2,), (2,), (None,)], "x int")
     row = df.agg(average("x").alias("m"), average("x", 2).alias("r")).first()

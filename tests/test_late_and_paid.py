@@ -12,6 +12,7 @@ import pytest
 from orderlens import jobs
 from orderlens.plans import rate_shifts
 from orderlens.plans.payments import payments_by_category
+from orderlens.plans.shard_difference import shard_difference
 from orderlens.schemas import ORDER_ITEMS, PAYMENTS, PRODUCTS
 from tests.conftest import scale_dir
 from tests.oracle import duckdb_rows
@@ -106,3 +107,13 @@ def test_seller_prior_is_most_likely(spark, folder):
     for r in rows:
         own = 100 * r.late_orders / r.delivered_orders
         assert min(own, 100 * rate) - 1e-9 <= r.adjusted_percentage <= max(own, 100 * rate) + 1e-9
+
+
+def test_shard_difference_counts_rows(spark):
+    schema = "a string, b string"
+    left = [("x", None), (None, "x"), ("y", "y"), ("y", "y"), (None, None)] + [(str(i), "same") for i in range(500)]
+    right = [("x", None), ("x", None), ("y", "y"), (None, None)] + [(str(i), "same") for i in range(499)]
+    found = shard_difference(spark.createDataFrame(left, schema), spark.createDataFrame(right, schema)).collect()
+    assert {tuple(r) for r in found} == {("x", None, 1, 2), (None, "x", 1, 0), ("y", "y", 2, 1), ("499", "same", 1, 0)}
+    swapped = [(b, a) for a, b in left[:2]]
+    assert shard_difference(spark.createDataFrame(left[:1], schema), spark.createDataFrame(swapped[:1], schema)).count() == 2

@@ -16,6 +16,7 @@ from orderlens.plans.consolidate import (
 )
 from orderlens.plans.master import CLEAN_TABLE_CORE_SQL, CLEAN_TABLE_SQL, MASTER_TABLE_SQL
 from orderlens.plans.named_tables import CLEANING_LOSS_SQL
+from orderlens.plans.shard_difference import PRODUCT_SHARD_DIFFERENCE_SQL
 from tests.conftest import scale_dir
 from tests.oracle import assert_matches
 
@@ -47,6 +48,7 @@ CASES = {
     "invalid_timestamp_rows": (jobs.invalid_timestamp_rows, quality.INVALID_TIMESTAMP_ROWS_SQL),
     "conflicting_customer_copies": (jobs.conflicting_customer_copies, quality.CONFLICTING_CUSTOMER_COPIES_SQL),
     "conflicting_product_copies": (jobs.conflicting_product_copies, quality.CONFLICTING_PRODUCT_COPIES_SQL),
+    "product_shard_difference": (jobs.product_shard_difference, PRODUCT_SHARD_DIFFERENCE_SQL),
     "order_payment_reconciliation": (jobs.order_payment_reconciliation, quality.ORDER_PAYMENT_RECONCILIATION_SQL),
     "status_delivery_mismatch": (jobs.status_delivery_mismatch, quality.STATUS_DELIVERY_MISMATCH_SQL),
     "approval_before_purchase": (jobs.approval_before_purchase, quality.APPROVAL_BEFORE_PURCHASE_SQL),

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens import jobs
-from orderlens.functions.numeric import scale_value
 from orderlens.functions.temporal import parse_date_text, parse_timestamp_text
 from orderlens.schemas import RAW_SHARDS
 from orderlens.sources.csv import csv_load
@@ -61,9 +60,8 @@ def test_hand_written_csv(spark, scratch):
     ]
 
 
-def test_time_texts_and_scaling(spark):
+def test_time_texts(spark):
     texts = ["2021-01-20", "2021-01-20 00:00", "2021-01-20T00:00:00", "2021-01-20 10:11:12", "2021-01-20 10:11:12\n", "2021-13-20", "2021-01-201"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string")
     found = rows.select(parse_date_text("t").isNotNull(), parse_timestamp_text("t").isNotNull()).collect()
     assert [tuple(r) for r in found] == [(True, False)] * 3 + [(True, True)] + [(False, False)] * 3
-    assert float(spark.range(1).select(scale_value(F.lit("2.55").cast("decimal(5,2)"), 100)).first()[0]) == 255
