@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,3 +21,20 @@ def create_table_as(df: DataFrame, target: str, partition_by: list[str] | None =
     writer.parquet(target)
     spark = SparkSession.getActiveSession() or df.sparkSession
     return spark.read.schema(df.schema).parquet(target)
+
+
+@contextmanager
+def bucketed_table(df: DataFrame, target: str, key: str) -> Iterator[DataFrame]:
+    """Store `df` at `target` divided by `key` as a shuffle would divide it.
+
+    Joins on `key` then read the stored side without shuffling it, which pays for
+    a table that many joins use.  Its name is in the catalog until the block ends;
+    the files stay.
+    """
+    spark = df.sparkSession
+    buckets, name = int(spark.conf.get("spark.sql.shuffle.partitions")), f"bucketed_{uuid.uuid4().hex}"
+    df.repartition(buckets, key).write.option("path", target).bucketBy(buckets, key).sortBy(key).saveAsTable(name)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")

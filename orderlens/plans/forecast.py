@@ -36,7 +36,8 @@ def category_demand_forecast(clean: DataFrame, ahead: int = 3, trend_months: int
     )
     wanted = line.withColumn("month", F.explode(F.sequence(F.col("last") + 1, F.col("last") + ahead)))
 
-    recent = known.join(starts, (known.month <= starts["last"]) & (known.month > starts["last"] - share_months))
+    ends = F.array(latest.scalar() - ahead, latest.scalar())
+    recent = known.select("*", F.explode(ends).alias("last")).where(f"month <= last AND month > last - {share_months}")
     recent = recent.groupBy("product_category_name", "last").agg(F.sum("orders").alias("own"))
     # Every category gets each of the few wanted months.
     months = wanted.agg(F.collect_list(F.struct("last", "month", "slope", "level", "recent"))).scalar()

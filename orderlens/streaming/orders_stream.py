@@ -21,16 +21,18 @@ same id, which the reader collapses, so the output is exactly-once.  The
 clean rows themselves go to Spark's file sink, which is exactly-once by its
 own commit log.
 
-Lines meet their products once, before the stream starts.  Each micro-batch
-joins the whole static tables, so the cost of a batch grows with them, not with
-the batch.  On large tables, trigger less often with
-more files per batch (`max_files_per_trigger`), so that every scan of the
-static side serves more arriving orders.
+Lines meet their products once, before the stream starts.  Customers, lines and
+payments are then stored divided by their join keys, so a micro-batch shuffles
+only the arriving orders.  It still scans the stored tables: on large ones, trigger
+less often with more files per batch (`max_files_per_trigger`), so that every
+scan serves more arriving orders.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -41,7 +43,7 @@ from pyspark.sql import types as T
 from orderlens import schemas
 from orderlens.functions import month_label, rounded_ratio
 from orderlens.operators.joins import join_order_sides, product_lines
-from orderlens.operators.storage import create_table_as
+from orderlens.operators.storage import bucketed_table
 from orderlens.plans.clean import DELIVERED, build_clean
 from orderlens.plans.consolidate import consolidate_orders, load_entities
 from orderlens.plans.quality import invalid_time_values
@@ -78,16 +80,24 @@ def order_stream(spark: SparkSession, stream_dir: str, max_files_per_trigger: in
     return consolidate_orders(a, b)
 
 
+@contextmanager
 def clean_stream(
     spark: SparkSession, source_dir: str, stream_dir: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
+) -> Iterator[DataFrame]:
     """Clean rows (strict profile, lowercased) of streamed orders joined to
-    the entity tables under `source_dir`."""
+    the entity tables under `source_dir`; run the stream inside the block."""
     e = load_entities(spark, source_dir, present=schemas.STRICT_REQUIRED)
-    # Joined in batch, where adaptive execution splits a hot product; a stream would send it to one task.
-    lines = create_table_as(product_lines(e.items, e.products), new_run_path(spark, "stream_lines"))
     orders = order_stream(spark, stream_dir or source_dir, max_files_per_trigger)
-    return build_clean(join_order_sides(orders, e.customers, lines, e.payments))
+    with ExitStack() as tables:
+
+        def divided(df: DataFrame, name: str, key: str) -> DataFrame:
+            return tables.enter_context(bucketed_table(df, new_run_path(spark, name), key))
+
+        # Joined in batch, where adaptive execution splits a hot product; a stream would send it to one task.
+        lines = divided(product_lines(e.items, e.products), "stream_lines", "order_id")
+        customers = divided(e.customers, "stream_customers", "customer_id")
+        payments = divided(e.payments, "stream_payments", "order_id")
+        yield build_clean(join_order_sides(orders, customers, lines, payments))
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -146,12 +156,12 @@ def streaming_monthly_order_count(
     State: distinct (month, order_id) pairs; output: one row per month.
     """
     t = _target(spark, "stream_monthly_orders", target)
-    clean = clean_stream(spark, source_dir, stream_dir, max_files_per_trigger)
-    keyed = clean.select(month_label("order_purchase_timestamp").alias("purchase_month"), "order_id")
-    counts = _run_snapshots(
-        spark, keyed, lambda df: df.groupBy("purchase_month").agg(F.count(F.lit(1)).alias("monthly_order_count")), t
-    )
-    return counts.orderBy(F.asc_nulls_first("purchase_month"))
+    with clean_stream(spark, source_dir, stream_dir, max_files_per_trigger) as clean:
+        keyed = clean.select(month_label("order_purchase_timestamp").alias("purchase_month"), "order_id")
+        counts = _run_snapshots(
+            spark, keyed, lambda df: df.groupBy("purchase_month").agg(F.count(F.lit(1)).alias("monthly_order_count")), t
+        )
+        return counts.orderBy(F.asc_nulls_first("purchase_month"))
 
 
 def streaming_late_delivery_rate(
@@ -168,25 +178,24 @@ def streaming_late_delivery_rate(
     ('late', order_id) when it is late; deduplicated keys are counted per kind.
     """
     t = _target(spark, "stream_late_rate", target)
-    delivered = clean_stream(spark, source_dir, stream_dir, max_files_per_trigger).where(
-        F.col("order_status") == DELIVERED
-    )
-    kinds = F.array(
-        F.lit("delivered"), F.when(F.col("late_delivery_flag") == 1, F.lit("late"))
-    )
-    keyed = delivered.select(F.explode(kinds).alias("kind"), "order_id").where(F.col("kind").isNotNull())
-    kind_counts = _run_snapshots(spark, keyed, lambda df: df.groupBy("kind").agg(F.count(F.lit(1)).alias("orders")), t)
-    counts = kind_counts.agg(
-        F.coalesce(F.sum(F.when(F.col("kind") == "delivered", F.col("orders"))), F.lit(0)).cast("bigint").alias(
-            "total_orders"
-        ),
-        F.coalesce(F.sum(F.when(F.col("kind") == "late", F.col("orders"))), F.lit(0)).cast("bigint").alias(
-            "orders_delivered_late"
-        ),
-    )
-    return counts.withColumn(
-        "percentage_late", rounded_ratio("orders_delivered_late", "total_orders", 5, factor=100)
-    )
+    with clean_stream(spark, source_dir, stream_dir, max_files_per_trigger) as clean:
+        delivered = clean.where(F.col("order_status") == DELIVERED)
+        kinds = F.array(
+            F.lit("delivered"), F.when(F.col("late_delivery_flag") == 1, F.lit("late"))
+        )
+        keyed = delivered.select(F.explode(kinds).alias("kind"), "order_id").where(F.col("kind").isNotNull())
+        kind_counts = _run_snapshots(spark, keyed, lambda df: df.groupBy("kind").agg(F.count(F.lit(1)).alias("orders")), t)
+        counts = kind_counts.agg(
+            F.coalesce(F.sum(F.when(F.col("kind") == "delivered", F.col("orders"))), F.lit(0)).cast("bigint").alias(
+                "total_orders"
+            ),
+            F.coalesce(F.sum(F.when(F.col("kind") == "late", F.col("orders"))), F.lit(0)).cast("bigint").alias(
+                "orders_delivered_late"
+            ),
+        )
+        return counts.withColumn(
+            "percentage_late", rounded_ratio("orders_delivered_late", "total_orders", 5, factor=100)
+        )
 
 
 def streaming_order_value_by_payment_type(
@@ -204,33 +213,31 @@ def streaming_order_value_by_payment_type(
     orders counted per type.
     """
     t = _target(spark, "stream_order_value", target)
-    clean = clean_stream(spark, source_dir, stream_dir, max_files_per_trigger).where(
-        F.col("payment_type").isNotNull()
-    )
-    keys = F.array(
-        F.struct(
-            F.lit("payment").alias("kind"),
-            F.col("payment_sequential").alias("seq"),
-            F.col("total_payment_value").alias("value"),
-        ),
-        F.struct(
-            F.lit("order").alias("kind"),
-            F.lit(None).cast("int").alias("seq"),
-            F.lit(None).cast("decimal(10,2)").alias("value"),
-        ),
-    )
-    keyed = clean.select("payment_type", "order_id", F.inline(keys))
-    values = _run_snapshots(
-        spark,
-        keyed,
-        lambda df: df.groupBy("payment_type").agg(
-            F.sum(F.when(F.col("kind") == "payment", F.col("value"))).alias("paid"),
-            F.count(F.when(F.col("kind") == "order", F.lit(1))).alias("orders"),
-        ),
-        t,
-    )
-    averages = values.select("payment_type", rounded_ratio("paid", "orders", 2).alias("average_order_value_usd"))
-    return averages.orderBy(F.desc("average_order_value_usd"), F.asc("payment_type"))
+    with clean_stream(spark, source_dir, stream_dir, max_files_per_trigger) as clean:
+        keys = F.array(
+            F.struct(
+                F.lit("payment").alias("kind"),
+                F.col("payment_sequential").alias("seq"),
+                F.col("total_payment_value").alias("value"),
+            ),
+            F.struct(
+                F.lit("order").alias("kind"),
+                F.lit(None).cast("int").alias("seq"),
+                F.lit(None).cast("decimal(10,2)").alias("value"),
+            ),
+        )
+        keyed = clean.where("payment_type IS NOT NULL").select("payment_type", "order_id", F.inline(keys))
+        values = _run_snapshots(
+            spark,
+            keyed,
+            lambda df: df.groupBy("payment_type").agg(
+                F.sum(F.when(F.col("kind") == "payment", F.col("value"))).alias("paid"),
+                F.count(F.when(F.col("kind") == "order", F.lit(1))).alias("orders"),
+            ),
+            t,
+        )
+        averages = values.select("payment_type", rounded_ratio("paid", "orders", 2).alias("average_order_value_usd"))
+        return averages.orderBy(F.desc("average_order_value_usd"), F.asc("payment_type"))
 
 
 def incremental_clean_append(
@@ -245,9 +252,9 @@ def incremental_clean_append(
 
     Calling again with the same `target` resumes from its checkpoint."""
     t = _target(spark, "clean_append", target)
-    clean = clean_stream(spark, source_dir, stream_dir, max_files_per_trigger)
-    _run(clean.writeStream.format("parquet").outputMode("append").option("path", t.output), t.checkpoint)
-    return _read_output(spark, t.output, clean.schema)
+    with clean_stream(spark, source_dir, stream_dir, max_files_per_trigger) as clean:
+        _run(clean.writeStream.format("parquet").outputMode("append").option("path", t.output), t.checkpoint)
+        return _read_output(spark, t.output, clean.schema)
 
 
 def streaming_order_load_with_quarantine(

@@ -87,5 +87,20 @@ def test_top_cities_estimate_reads_the_stored_sketches_only(spark):
 
 
 def test_streams_do_not_join_products(spark):
-    text = clean_stream(spark, scale_dir("sf0.001"))._jdf.queryExecution().analyzed().toString()
+    with clean_stream(spark, scale_dir("sf0.001")) as clean:
+        text = clean._jdf.queryExecution().analyzed().toString()
     assert "product_id" not in text
+
+
+def test_micro_batches_shuffle_only_arriving_orders(spark, scratch):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with clean_stream(spark, scale_dir("sf0.001")) as clean:
+            query = clean.writeStream.format("noop").option("checkpointLocation", scratch).trigger(availableNow=True).start()
+            query.awaitTermination()
+            plan = query._jsq.explainInternal(False).split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("SortMergeJoin") == 3
+    assert plan.count("Exchange hashpartitioning") == 2  # the orders by customer, then by order
