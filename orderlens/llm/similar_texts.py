@@ -1,20 +1,21 @@
 """Join texts whose word shingles have a high Jaccard similarity.
 
-Texts with equal shingle sets are one representative.  Representatives that
-share a sketch (a hash of several minimum hashes) belong to one candidate
-class.  Blocks of a class are verified as a token-group matrix: their members
-are cut into small groups, each group keeps the union of its members' shingles,
-and a text is compared with the members of a group only if its overlap with the
-union is large enough for any of them to be similar.  The verified
-similarities are exact.
+Texts with equal shingle sets are one representative.  Similar representatives
+always get into one candidate class.  Blocks of a class are verified as a
+token-group matrix: their members are cut into small groups, each group keeps
+the union of its members' shingles, and a text is compared with the members of
+a group only if its overlap with the union is large enough for any of them to
+be similar.  The verified similarities are exact.
+
+Classes come from two sources.  Sketches (hashes of several minimum hashes)
+bring most similar texts together at little cost, but only by chance.  Marks
+(see `set_marks`) are shared by every similar pair; where a mark joins texts of
+different classes, bit maps of their shingles rule out nearly all pairs that
+aren't similar, and the others join their classes.  So no link is lost.
 
 Most of a large class is linked after its blocks are compared inside, then
 representatives of what they linked, and so on.  Only texts that these rounds
-leave apart although they share a sketch are compared pair by pair.
-
-The number of sketches follows the wanted similarity, so that a pair at
-the limit shares none with a probability of 3 in a million, and more similar
-pairs even less often.
+leave apart although they share a mark are compared pair by pair.
 """
 
 from __future__ import annotations
@@ -24,16 +25,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected_components
+from orderlens.llm.set_marks import maybe_similar, odd_bits, part_marks
 from orderlens.llm.stored import stored
 from orderlens.llm.tiles import deal_blocks, deal_tiles, stars, tile_pairs
 from orderlens.llm.word_arrays import BASE, U64, mix, powers, signed, text_slices
 
-SKETCH_HASHES, MISSED = 8, 3e-6
+# MISSED: chance that a pair at the limit shares no sketch and is left to the marks.
+SKETCH_HASHES, MISSED = 8, 1e-3
 GROUP, TILE, COLUMNS = 16, 192, 4096
+SIGNS = ["sketches", "marks", "bits"]
 
 
 def shingle_sets(words, k: int) -> list[np.ndarray]:
@@ -111,44 +115,78 @@ def similar_text_classes(rows: DataFrame, row_id: str, text: str, shingle_words:
         for batch in batches:
             for first, last, words in text_slices(batch["text"]):
                 sets = shingle_sets(words, shingle_words)
-                marks = np.concatenate([sketches(s, factors, offsets) for s in sets])
+                drawn = np.concatenate([sketches(s, factors, offsets) for s in sets])
+                marks = [part_marks(s, percent) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["id"][first:last],
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(signed(np.array([s.sum(dtype=U64) for s in sets], dtype=U64))),
                         pa.array(signed(np.array([mix(s).sum(dtype=U64) for s in sets], dtype=U64))),
-                        pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * n_sketches, pa.int32()), pa.array(signed(marks))),
+                        pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * n_sketches, pa.int32()), pa.array(signed(drawn))),
+                        pa.ListArray.from_arrays(
+                            pa.array(np.cumsum([0, *map(len, marks)]), pa.int32()), pa.array(signed(np.concatenate(marks)))
+                        ),
+                        pa.array([odd_bits(s) for s in sets], pa.binary()),
                     ],
-                    ["id", "n_shingles", "sum_a", "sum_b", "sketches"],
+                    ["id", "n_shingles", "sum_a", "sum_b", *SIGNS],
                 )
 
     sketched = stored(
-        slim.mapInArrow(sketch, "id long, n_shingles long, sum_a long, sum_b long, sketches array<long>"), "sketches"
+        slim.mapInArrow(
+            sketch, "id long, n_shingles long, sum_a long, sum_b long, sketches array<long>, marks array<long>, bits binary"
+        ),
+        "sketches",
     )
     same_set = ["n_shingles", "sum_a", "sum_b"]
-    classes = sketched.where("n_shingles > 0").groupBy(same_set).agg(F.min_by("sketches", "id").alias("sketches"), F.min("id").alias("first_id"))
-    first_ids = stored(classes, "equal_sets")
+    classes = sketched.where("n_shingles > 0").groupBy(same_set).agg(F.min_by(F.struct(*SIGNS), "id").alias("signs"), F.min("id").alias("first_id"))
+    first_ids = stored(classes.select("first_id", *same_set, "signs.*"), "equal_sets")
     links = verified_links(slim, first_ids, shingle_words, percent)
     components = connected_components(links)
     return (
-        sketched.drop("sketches")
-        .join(first_ids.drop("sketches"), same_set, "left")
+        sketched.drop(*SIGNS)
+        .join(first_ids.drop(*SIGNS), same_set, "left")
         .join(components.withColumnRenamed("id", "first_id"), "first_id", "left")
         .select(F.col("id").alias(row_id), "n_shingles", F.coalesce("component_id", "first_id", "id").alias("component_id"))
     )
 
 
-def candidate_classes(first_ids: DataFrame) -> DataFrame:
-    """Ids that share sketches, directly or through others: (id, component_id)."""
-    marks = first_ids.select(F.col("first_id").alias("id"), F.explode("sketches").alias("sketch"))
-    leads = marks.groupBy("sketch").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last")
-    return connected_components(marks.join(leads, "sketch").select("id", "lead"), "id", "lead")
+def candidate_classes(first_ids: DataFrame, percent: int) -> DataFrame:
+    """Classes that no similar pair crosses: (id, component_id)."""
+    drawn = first_ids.select(F.col("first_id").alias("id"), F.explode("sketches").alias("sketch"))
+    leads = drawn.groupBy("sketch").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last")
+    classes = stored(connected_components(drawn.join(leads, "sketch").select("id", "lead"), "id", "lead"), "sketch_classes")
+    crossing = crossing_links(first_ids, classes, percent)
+    return connected_components(classes.toDF("a", "b").union(crossing))
+
+
+def crossing_links(first_ids: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect texts of different classes wherever they may be similar."""
+    texts = first_ids.select(F.col("first_id").alias("id"), "n_shingles", "marks", "bits")
+    parts = texts.select("id", "marks").join(classes.withColumnRenamed("component_id", "part"), "id", "left")
+    marks = parts.select("id", F.coalesce("part", "id").alias("part"), F.explode("marks").alias("component_id"))
+    members = stored(marks.join(mixed(marks, "component_id"), "component_id"), "crossing_marks")
+    tiles = tiles_across_parts(members)
+
+    def compare(tile: pa.Table) -> pa.Table:
+        part = tile["part"].to_numpy()
+        pairs = tile_pairs(tile) & (part[:, None] != part[None, :])
+        near = maybe_similar(tile["bits"].to_pylist(), tile["n_shingles"].to_numpy(), pairs, percent)
+        return link_table(tile, near)
+
+    rows = texts.drop("marks").join(members.select("id", "part").distinct(), "id")
+    return stored(in_tiles(rows, tiles).applyInArrow(compare, "a long, b long"), "crossing_links")
+
+
+def mixed(members: DataFrame, group: str) -> DataFrame:
+    """Groups with members of more than one part."""
+    ends = members.groupBy(group).agg(F.min("part").alias("least"), F.max("part").alias("most"))
+    return ends.where("least < most").select(group)
 
 
 def verified_links(texts: DataFrame, first_ids: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Links (a, b) that connect exactly the texts that similar pairs connect."""
-    candidates = stored(candidate_classes(first_ids), "candidates")
+    candidates = stored(candidate_classes(first_ids, percent), "candidates")
     # The candidates grow with the data, so they are never broadcast; the texts move once.
     texts = stored(texts.join(candidates.select("id").hint("merge"), "id"), "candidate_texts")
 
@@ -175,37 +213,44 @@ def packed(members: DataFrame, n: int) -> DataFrame:
 
 
 def open_tiles(candidates: DataFrame, first_ids: DataFrame, linked: DataFrame) -> DataFrame:
-    """Tiles for texts that share a sketch but aren't linked yet."""
+    """Tiles for texts of one class that share a mark but aren't linked yet."""
     parts = candidates.join(linked.withColumnRenamed("component_id", "part"), "id", "left").withColumn("part", F.coalesce("part", "id"))
-    several = parts.groupBy("component_id").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
-    parts = stored(parts.join(several.select("component_id"), "component_id"), "parts")
-    marks = parts.join(first_ids.select(F.col("first_id").alias("id"), "sketches"), "id").select(
-        "id", "part", F.explode("sketches").alias("sketch")
+    parts = stored(parts.join(mixed(parts, "component_id"), "component_id"), "parts")
+    marks = parts.join(first_ids.select(F.col("first_id").alias("id"), "marks"), "id").select(
+        "id", "component_id", "part", F.explode("marks").alias("mark")
     )
-    mixed = marks.groupBy("sketch").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
-    wanted = marks.join(mixed.select("sketch"), "sketch").select("id").distinct()
-    members = stored(parts.join(wanted, "id"), "open_texts")
+    wanted = marks.join(mixed(marks, "mark"), "mark").select("id").distinct()
+    return tiles_across_parts(stored(parts.join(wanted, "id"), "open_texts"))
+
+
+def tiles_across_parts(members: DataFrame) -> DataFrame:
+    """Tiles that cover every pair of a class (component_id) whose texts are in different parts."""
     sizes = members.groupBy("component_id", "part").agg(F.count(F.lit(1)).alias("n"))
     largest = sizes.groupBy("component_id").agg(F.max_by("part", F.struct("n", "part")).alias("largest"))
-    members = members.join(largest, "component_id").select("id", "component_id", (F.col("part") == F.col("largest")).alias("in_largest"))
-    return deal_tiles(packed(members, members.count()), ["small", "pack"], "id", TILE, F.col("in_largest") & ~F.col("small"))
+    dealt = members.join(largest, "component_id").select("id", "component_id", (F.col("part") == F.col("largest")).alias("in_largest"))
+    return deal_tiles(packed(dealt, members.count()), ["small", "pack"], "id", TILE, F.col("in_largest") & ~F.col("small"))
+
+
+def in_tiles(rows: DataFrame, tiles: DataFrame) -> GroupedData:
+    """`rows` by tile, each with its block; a row is in a tile once."""
+    places = tiles.groupBy("id", "small", "pack", "block").agg(F.collect_set(F.struct("low", "high")).alias("tiles"))
+    dealt = rows.join(places, "id").withColumn("tile", F.explode("tiles"))
+    return dealt.select(*rows.columns, "small", "pack", "block", "tile.low", "tile.high").groupBy("small", "pack", "low", "high")
+
+
+def link_table(tile: pa.Table, linked: np.ndarray) -> pa.Table:
+    ids, smallest = stars(tile["id"].to_numpy(), linked)
+    return pa.table({"a": pa.array(ids, pa.int64()), "b": pa.array(smallest, pa.int64())})
 
 
 def compare_tiles(texts: DataFrame, tiles: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Links (a, b) that connect what the similar pairs of each tile connect."""
-    places = tiles.groupBy("id", "small", "pack", "block").agg(F.collect_list(F.struct("low", "high")).alias("tiles"))
-    dealt = (
-        texts.join(places, "id")
-        .withColumn("tile", F.explode("tiles"))
-        .select("id", "text", "small", "pack", "block", "tile.low", "tile.high")
-    )
 
     def verify(tile: pa.Table) -> pa.Table:
         sets = [s for _, _, words in text_slices(tile["text"]) for s in shingle_sets(words, shingle_words)]
-        ids, smallest = stars(tile["id"].to_numpy(), similar_pairs(sets, tile_pairs(tile), percent))
-        return pa.table({"a": pa.array(ids, pa.int64()), "b": pa.array(smallest, pa.int64())})
+        return link_table(tile, similar_pairs(sets, tile_pairs(tile), percent))
 
-    return dealt.groupBy("small", "pack", "low", "high").applyInArrow(verify, "a long, b long")
+    return in_tiles(texts, tiles).applyInArrow(verify, "a long, b long")
 
 
 def similar_documents(spark, sf_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Near-copy classes of texts against a comparison of all pairs."""
 
+import random
 from itertools import combinations
 
 import pytest
 
+from orderlens.llm import similar_texts
 from orderlens.llm.similar_texts import similar_text_classes
 from tests.llm.brute import components, shingles
 from tests.llm.texts import SCHEMA, changed, corpus, words
@@ -26,9 +28,17 @@ def test_equals_all_pairs(spark, k, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected_classes(rows, k, percent)
 
 
-def test_large_group_of_near_copies(spark):
-    import random
+def test_no_link_depends_on_sketches(spark, monkeypatch):
+    monkeypatch.setattr(similar_texts, "MISSED", 0.9)  # one sketch a text, which most pairs at the limit don't share
+    rng = random.Random(8)
+    bases = [words(rng, rng.randint(5, 150)) for _ in range(60)]
+    texts = [" ".join(changed(rng, base, rng.randint(0, 1 + len(base) // 50))) for base in bases for _ in range(4)]
+    rows = [(i, text, None, None, None) for i, text in enumerate(texts)]
+    found = similar_text_classes(spark.createDataFrame(rows, SCHEMA), "doc_id", "text").collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected_classes(rows, 4, 85)
 
+
+def test_large_group_of_near_copies(spark):
     rng = random.Random(5)
     base = words(rng, 120)
     rows = [(i, " ".join(changed(rng, base, rng.randint(0, 4))), None, None, None) for i in range(500)]
