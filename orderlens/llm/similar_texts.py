@@ -139,32 +139,30 @@ def similar_text_classes(rows: DataFrame, row_id: str, text: str, shingle_words:
         "sketches",
     )
     same_set = ["n_shingles", "sum_a", "sum_b"]
-    classes = sketched.where("n_shingles > 0").groupBy(same_set).agg(F.min_by(F.struct(*SIGNS), "id").alias("signs"), F.min("id").alias("first_id"))
-    first_ids = stored(classes.select("first_id", *same_set, "signs.*"), "equal_sets")
-    links = verified_links(slim, first_ids, shingle_words, percent)
+    first_ids = stored(sketched.where("n_shingles > 0").groupBy(same_set).agg(F.min("id").alias("first_id")), "equal_sets")
+    signs = sketched.select("id", "n_shingles", *SIGNS)
+    links = verified_links(slim, signs, first_ids.select(F.col("first_id").alias("id")), shingle_words, percent)
     components = connected_components(links)
     return (
         sketched.drop(*SIGNS)
-        .join(first_ids.drop(*SIGNS), same_set, "left")
+        .join(first_ids, same_set, "left")
         .join(components.withColumnRenamed("id", "first_id"), "first_id", "left")
         .select(F.col("id").alias(row_id), "n_shingles", F.coalesce("component_id", "first_id", "id").alias("component_id"))
     )
 
 
-def candidate_classes(first_ids: DataFrame, percent: int) -> DataFrame:
+def candidate_classes(signs: DataFrame, first_ids: DataFrame, percent: int) -> DataFrame:
     """Classes that no similar pair crosses: (id, component_id)."""
-    drawn = first_ids.select(F.col("first_id").alias("id"), F.explode("sketches").alias("sketch"))
+    drawn = signs.select("id", "sketches").join(first_ids, "id").select("id", F.explode("sketches").alias("sketch"))
     leads = drawn.groupBy("sketch").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last")
     classes = stored(connected_components(drawn.join(leads, "sketch").select("id", "lead"), "id", "lead"), "sketch_classes")
-    crossing = crossing_links(first_ids, classes, percent)
-    return connected_components(classes.toDF("a", "b").union(crossing))
+    parts = first_ids.join(classes, "id", "left").select("id", F.coalesce("component_id", "id").alias("part"))
+    return connected_components(classes.toDF("a", "b").union(crossing_links(signs, parts, percent)))
 
 
-def crossing_links(first_ids: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect texts of different classes wherever they may be similar."""
-    texts = first_ids.select(F.col("first_id").alias("id"), "n_shingles", "marks", "bits")
-    parts = texts.select("id", "marks").join(classes.withColumnRenamed("component_id", "part"), "id", "left")
-    marks = parts.select("id", F.coalesce("part", "id").alias("part"), F.explode("marks").alias("component_id"))
+def crossing_links(signs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect texts of different parts wherever they may be similar."""
+    marks = signs.select("id", "marks").join(parts, "id").select("id", "part", F.explode("marks").alias("component_id"))
     members = stored(marks.join(mixed(marks, "component_id"), "component_id"), "crossing_marks")
     tiles = tiles_across_parts(members)
 
@@ -174,7 +172,7 @@ def crossing_links(first_ids: DataFrame, classes: DataFrame, percent: int) -> Da
         near = maybe_similar(tile["bits"].to_pylist(), tile["n_shingles"].to_numpy(), pairs, percent)
         return link_table(tile, near)
 
-    rows = texts.drop("marks").join(members.select("id", "part").distinct(), "id")
+    rows = signs.select("id", "n_shingles", "bits").join(members.select("id", "part").distinct(), "id")
     return stored(in_tiles(rows, tiles).applyInArrow(compare, "a long, b long"), "crossing_links")
 
 
@@ -184,9 +182,9 @@ def mixed(members: DataFrame, group: str) -> DataFrame:
     return ends.where("least < most").select(group)
 
 
-def verified_links(texts: DataFrame, first_ids: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def verified_links(texts: DataFrame, signs: DataFrame, first_ids: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Links (a, b) that connect exactly the texts that similar pairs connect."""
-    candidates = stored(candidate_classes(first_ids, percent), "candidates")
+    candidates = stored(candidate_classes(signs, first_ids, percent), "candidates")
     # The candidates grow with the data, so they are never broadcast; the texts move once.
     texts = stored(texts.join(candidates.select("id").hint("merge"), "id"), "candidate_texts")
 
@@ -200,7 +198,7 @@ def verified_links(texts: DataFrame, first_ids: DataFrame, shingle_words: int, p
         links = links.union(found)
         apart = stored(apart.join(found.select(F.col("a").alias("id")), "id", "left_anti"), "apart")
         n, before = apart.count(), n
-    return links.union(compare(open_tiles(candidates, first_ids, connected_components(links))))
+    return links.union(compare(open_tiles(candidates, signs, connected_components(links))))
 
 
 def packed(members: DataFrame, n: int) -> DataFrame:
@@ -212,13 +210,11 @@ def packed(members: DataFrame, n: int) -> DataFrame:
     return members.join(several, "component_id").withColumns({"small": small, "pack": pack}).drop("component_id", "class_size")
 
 
-def open_tiles(candidates: DataFrame, first_ids: DataFrame, linked: DataFrame) -> DataFrame:
+def open_tiles(candidates: DataFrame, signs: DataFrame, linked: DataFrame) -> DataFrame:
     """Tiles for texts of one class that share a mark but aren't linked yet."""
     parts = candidates.join(linked.withColumnRenamed("component_id", "part"), "id", "left").withColumn("part", F.coalesce("part", "id"))
     parts = stored(parts.join(mixed(parts, "component_id"), "component_id"), "parts")
-    marks = parts.join(first_ids.select(F.col("first_id").alias("id"), "marks"), "id").select(
-        "id", "component_id", "part", F.explode("marks").alias("mark")
-    )
+    marks = parts.join(signs.select("id", "marks"), "id").select("id", "part", F.explode("marks").alias("mark"))
     wanted = marks.join(mixed(marks, "mark"), "mark").select("id").distinct()
     return tiles_across_parts(stored(parts.join(wanted, "id"), "open_texts"))
 
