@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected_components
@@ -37,6 +37,7 @@ from orderlens.llm.word_arrays import BASE, U64, mix, powers, signed, text_slice
 # MISSED: chance that a pair at the limit shares no sketch and is left to the marks.
 SKETCH_HASHES, MISSED = 8, 1e-3
 GROUP, TILE, COLUMNS = 16, 192, 4096
+LARGE = 50_000  # texts of a class whose marks are sent once
 SIGNS = ["sketches", "marks", "bits"]
 
 
@@ -162,8 +163,7 @@ def candidate_classes(signs: DataFrame, first_ids: DataFrame, percent: int) -> D
 
 def crossing_links(signs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect texts of different parts wherever they may be similar."""
-    marks = signs.select("id", "marks").join(parts, "id").select("id", "part", F.explode("marks").alias("component_id"))
-    members = stored(marks.join(mixed(marks, "component_id"), "component_id"), "crossing_marks")
+    members = crossing_marks(signs, parts)
     tiles = tiles_across_parts(members)
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -176,6 +176,25 @@ def crossing_links(signs: DataFrame, parts: DataFrame, percent: int) -> DataFram
     return stored(in_tiles(rows, tiles).applyInArrow(compare, "a long, b long"), "crossing_links")
 
 
+def crossing_marks(signs: DataFrame, parts: DataFrame) -> DataFrame:
+    """Texts with a mark that another part has too: component_id (the mark), id, part.
+
+    All marks move once, to a window.  Large parts send each of their marks
+    only once, so no task gets all their texts, and add the texts afterwards.
+    """
+    large = parts.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > LARGE).select("part", F.lit(True).alias("large"))
+    parts = stored(parts.join(large, "part", "left").select("id", "part", F.col("large").isNotNull().alias("large")), "parts")
+    marks = signs.select("id", "marks").join(parts, "id").select(F.explode("marks").alias("component_id"), "id", "part", "large")
+    of_large = marks.where("large").drop("large")
+    once = of_large.select("component_id", F.lit(None).cast("long").alias("id"), "part").distinct()
+    sharing = Window.partitionBy("component_id")
+    found = marks.where("not large").drop("large").union(once)
+    found = found.withColumns({"least": F.min("part").over(sharing), "most": F.max("part").over(sharing)})
+    found = stored(found.where("least < most").drop("least", "most"), "crossing_marks")
+    shared = found.where("id IS NULL").select("component_id", "part")
+    return stored(found.where("id IS NOT NULL").union(of_large.join(shared, ["component_id", "part"]).select(found.columns)), "crossing_texts")
+
+
 def mixed(members: DataFrame, group: str) -> DataFrame:
     """Groups with members of more than one part."""
     ends = members.groupBy(group).agg(F.min("part").alias("least"), F.max("part").alias("most"))

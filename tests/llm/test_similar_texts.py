@@ -28,7 +28,9 @@ def test_equals_all_pairs(spark, k, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected_classes(rows, k, percent)
 
 
-def test_no_link_depends_on_sketches(spark, monkeypatch):
+@pytest.mark.parametrize("large", [1, similar_texts.LARGE])
+def test_no_link_depends_on_sketches(spark, monkeypatch, large):
+    monkeypatch.setattr(similar_texts, "LARGE", large)
     monkeypatch.setattr(similar_texts, "MISSED", 0.9)  # one sketch a text, which most pairs at the limit don't share
     rng = random.Random(8)
     bases = [words(rng, rng.randint(5, 150)) for _ in range(60)]
