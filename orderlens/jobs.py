@@ -24,6 +24,7 @@ from orderlens.plans.directory import customer_directory
 from orderlens.plans.forecast import category_demand_forecast as forecast_demand
 from orderlens.plans.master import clean_orders, clean_table, master_table
 from orderlens.plans.named_tables import publish_tables
+from orderlens.plans.promotion import promotion_test_groups as split_for_promotion
 from orderlens.plans.rate_shifts import late_rate_shifts as find_rate_shifts
 from orderlens.plans.shard_difference import shard_difference
 from orderlens.plans.suite import run_report_suite
@@ -342,6 +343,10 @@ def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.customer_rfm_scores(_clean(spark, source_dir))
 
 
+def promotion_test_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return split_for_promotion(_clean(spark, source_dir))
+
+
 def categories_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.categories_bought_together(_clean(spark, source_dir))
 
