@@ -163,7 +163,9 @@ def candidate_classes(signs: DataFrame, first_ids: DataFrame, percent: int) -> D
 def crossing_links(signs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect texts of different parts wherever they may be similar."""
     marks = signs.select("id", "marks").join(parts, "id").select("id", "part", F.explode("marks").alias("component_id"))
-    members = stored(marks.join(mixed(marks, "component_id"), "component_id"), "crossing_marks")
+    # Few marks cross parts.  Stored first, their size is known when Spark decides how to join them.
+    crossing = stored(mixed(marks, "component_id"), "shared_marks")
+    members = stored(marks.join(crossing, "component_id"), "crossing_marks")
     tiles = tiles_across_parts(members)
 
     def compare(tile: pa.Table) -> pa.Table:
