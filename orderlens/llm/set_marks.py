@@ -18,11 +18,8 @@ import numpy as np
 
 from orderlens.llm.word_arrays import BASE, U64, mix
 
-# Sets of one level share a number of parts.  Each level starts at 1/0.7 of the one before.
-LEVELS = [1]
-while LEVELS[-1] < 2**40:
-    LEVELS.append(max(LEVELS[-1] + 1, LEVELS[-1] * 10 // 7))
-LEVELS = np.array(LEVELS)
+# Sets of one level, up to twice the smallest, share a number of parts.  Wide levels mean few sets with marks of two.
+LEVELS = 2 ** np.arange(41)
 LEAST_BITS, MOST_BITS = 64, 2**17
 
 
