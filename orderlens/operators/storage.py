@@ -24,15 +24,16 @@ def create_table_as(df: DataFrame, target: str, partition_by: list[str] | None =
 
 
 @contextmanager
-def bucketed_table(df: DataFrame, target: str, key: str) -> Iterator[DataFrame]:
+def bucketed_table(df: DataFrame, target: str, key: str, buckets: int | None = None) -> Iterator[DataFrame]:
     """Store `df` at `target` divided by `key` as a shuffle would divide it.
 
     Joins on `key` then read the stored side without shuffling it, which pays for
-    a table that many joins use.  Its name is in the catalog until the block ends;
-    the files stay.
+    a table that many joins use; so do groupings by `key` and other columns.  There
+    are as many parts as in a shuffle, unless `buckets` says otherwise.  Its name is
+    in the catalog until the block ends; the files stay.
     """
     spark = df.sparkSession
-    buckets, name = int(spark.conf.get("spark.sql.shuffle.partitions")), f"bucketed_{uuid.uuid4().hex}"
+    buckets, name = buckets or int(spark.conf.get("spark.sql.shuffle.partitions")), f"bucketed_{uuid.uuid4().hex}"
     df.repartition(buckets, key).write.option("path", target).bucketBy(buckets, key).sortBy(key).saveAsTable(name)
     try:
         yield spark.table(name)

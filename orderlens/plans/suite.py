@@ -9,15 +9,19 @@ columns it needs.  Report results are stored beside the clean table.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from math import ceil
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators.storage import create_table_as
+from orderlens.operators.storage import bucketed_table, create_table_as
 from orderlens.plans import approx, customers, order_grain, reports
 from orderlens.plans.master import clean_table
 from orderlens.session import new_run_path
+from orderlens.sources.shards import read_entity
 
 # Report name -> report over the clean table.
 REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -60,19 +64,42 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+# Reports that run at the same time: the others fill the cores that one report's
+# last, small stages leave idle.
+SIDE_BY_SIDE = 4
+
+# Order lines in one part of the stored clean table.  Every report starts a task for
+# each part, so small parts would cost more than the rows in them.
+LINES_PER_PART = 250_000
+
+
 def run_reports(clean: DataFrame, target: str, names: list[str] | None = None) -> dict[str, DataFrame]:
     """Store each report of `names` (default: all) under `target`; returns the
     stored results by name."""
     chosen = names or list(REPORTS)
-    return {name: create_table_as(REPORTS[name](clean), f"{target}/{name}") for name in chosen}
+
+    def store(name: str) -> DataFrame:
+        return create_table_as(REPORTS[name](clean), f"{target}/{name}")
+
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        # Wrapped one by one, so that each report has its own copy of the caller's job group and tags.
+        stored = [pool.submit(inheritable_thread_target(clean.sparkSession)(store), name) for name in chosen]
+        return {name: result.result() for name, result in zip(chosen, stored)}
 
 
 def run_report_suite(spark: SparkSession, source_dir: str, names: list[str] | None = None) -> DataFrame:
     """Build and store the clean table, run the reports from it and return
-    `report, rows, path` for each stored report."""
+    `report, rows, path` for each stored report.
+
+    The clean table is stored divided by order, as nearly every report first
+    gathers the rows of an order: none of them then shuffles the table's rows.
+    """
     root = new_run_path(spark, "report_suite")
-    stored_clean = create_table_as(clean_table(spark, source_dir, "strict"), f"{root}/clean")
-    results = run_reports(stored_clean, f"{root}/reports", names)
+    clean = clean_table(spark, source_dir, "strict")
+    lines = read_entity(spark, source_dir, "order_items").count()
+    parts = max(spark.sparkContext.defaultParallelism, ceil(lines / LINES_PER_PART))
+    with bucketed_table(clean, f"{root}/clean", "order_id", parts) as stored_clean:
+        results = run_reports(stored_clean, f"{root}/reports", names)
     summaries = [
         df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report"), "rows", F.lit(f"{root}/reports/{name}").alias("path")

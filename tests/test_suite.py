@@ -3,9 +3,11 @@ lazily from the shards."""
 
 from __future__ import annotations
 
+from orderlens.plans import suite
 from orderlens.plans.master import clean_table
-from orderlens.plans.suite import REPORTS, run_report_suite
+from orderlens.plans.suite import REPORTS, run_report_suite, run_reports
 from tests.conftest import scale_dir
+from tests.fixtures import write_fixture
 from tests.oracle import bag
 
 
@@ -26,3 +28,16 @@ def test_stored_reports_equal_lazy_reports(spark):
             # results merge, which differs between the stored and lazy input.
             continue
         assert bag(stored.collect()) == bag(expected), name
+
+
+def test_reports_do_not_shuffle_the_stored_rows(spark, scratch, monkeypatch):
+    plans = {}
+
+    def planned(clean, target, names):
+        plans.update({n: REPORTS[n](clean)._jdf.queryExecution().executedPlan().toString() for n in names})
+        return run_reports(clean, target, names)
+
+    monkeypatch.setattr(suite, "run_reports", planned)
+    rows = run_report_suite(spark, write_fixture(scratch), ["slow_approvals"]).collect()
+    assert [(r.report, r.rows) for r in rows] == [("slow_approvals", 1)]
+    assert "Exchange" not in plans["slow_approvals"]
