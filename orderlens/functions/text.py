@@ -83,8 +83,10 @@ def accent_fold(c: Column | str) -> Column:
     Runs as JVM expressions: precomposed letters are mapped to their base
     letter with one `translate`, Korean syllables are split into their letters,
     then any free-standing combining mark (text that arrived already decomposed)
-    is removed by a regular expression.
+    is removed by a regular expression.  ASCII text, one byte a character, has
+    none of these and is only lowercased.
     """
+    text = _col(c)
     sources, targets = _precomposed_to_base()
-    folded = _split_syllables(F.translate(_col(c), sources, targets))
-    return F.lower(F.regexp_replace(folded, r"\p{M}", ""))
+    folded = F.regexp_replace(_split_syllables(F.translate(text, sources, targets)), r"\p{M}", "")
+    return F.lower(F.when(F.octet_length(text) == F.char_length(text), text).otherwise(folded))

@@ -97,6 +97,13 @@ def test_accent_fold(spark):
     assert got == ["sao paulo", "sao paulo", "sao paulo", "sao paulo", "rio ", "alto bedocu"]
 
 
+def test_accent_fold_of_other_text(spark):
+    # Made-up names: no text, empty, ASCII with white space kept, and a mark or a Korean syllable beside ASCII.
+    texts = [None, "", " RIO\t", "A\u0301B", "A한"]
+    got = one(spark, accent_fold("t"), [(t,) for t in texts], "t string")
+    assert got == [None, "", " rio\t", "ab", "a\u1112\u1161\u11ab"]
+
+
 def test_lowercase_keeps_accents_apart(spark):
     texts = ["São Paulo", "SÃO PAULO", "sao paulo"]
     got = set(one(spark, F.lower("t"), [(t,) for t in texts], "t string"))
