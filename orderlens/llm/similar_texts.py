@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected_components
@@ -37,6 +37,8 @@ from orderlens.llm.word_arrays import BASE, U64, mix, powers, signed, text_slice
 # MISSED: chance that a pair at the limit shares no sketch and is left to the marks.
 SKETCH_HASHES, MISSED = 8, 1e-3
 GROUP, TILE, COLUMNS = 16, 192, 4096
+# A part with more texts than this sends each mark to the window once, not once a text.
+LARGE = 50_000
 SIGNS = ["sketches", "marks", "bits"]
 
 
@@ -162,10 +164,7 @@ def candidate_classes(signs: DataFrame, first_ids: DataFrame, percent: int) -> D
 
 def crossing_links(signs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect texts of different parts wherever they may be similar."""
-    marks = signs.select("id", "marks").join(parts, "id").select("id", "part", F.explode("marks").alias("component_id"))
-    # Few marks cross parts.  Stored first, their size is known when Spark decides how to join them.
-    crossing = stored(mixed(marks, "component_id"), "shared_marks")
-    members = stored(marks.join(crossing, "component_id"), "crossing_marks")
+    members = crossing_marks(signs, parts)
     tiles = tiles_across_parts(members)
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -178,6 +177,25 @@ def crossing_links(signs: DataFrame, parts: DataFrame, percent: int) -> DataFram
     return stored(in_tiles(rows, tiles).applyInArrow(compare, "a long, b long"), "crossing_links")
 
 
+def crossing_marks(signs: DataFrame, parts: DataFrame) -> DataFrame:
+    """Texts with a mark that another part has too: id, part, component_id (the mark).
+
+    All marks move once, to a window that holds the texts of one mark.  The texts
+    of a large part share many marks.  Such a part stands for its texts there, so
+    that no window holds them all; the texts are added afterwards.
+    """
+    large = parts.groupBy("part").agg((F.count(F.lit(1)) > LARGE).alias("large"))
+    marked = stored(signs.select("id", "marks").join(parts.join(large, "part"), "id"), "part_marks")
+    marks = marked.select("id", "part", "large", F.explode("marks").alias("component_id"))
+    texts, of_large = (marks.where(of).drop("large") for of in ("not large", "large"))
+    once = of_large.select(F.lit(None).cast("long").alias("id"), "part", "component_id").distinct()
+    sharing = Window.partitionBy("component_id")
+    ends = texts.union(once).withColumns({"least": F.min("part").over(sharing), "most": F.max("part").over(sharing)})
+    found = stored(ends.where("least < most").drop("least", "most"), "crossing_marks")
+    added = of_large.join(found.where("id IS NULL").drop("id"), ["part", "component_id"]).select(found.columns)
+    return stored(found.where("id IS NOT NULL").union(added), "crossing_texts")
+
+
 def mixed(members: DataFrame, group: str) -> DataFrame:
     """Groups with members of more than one part."""
     ends = members.groupBy(group).agg(F.min("part").alias("least"), F.max("part").alias("most"))

@@ -7,6 +7,7 @@ import pytest
 
 from orderlens.llm import similar_texts
 from orderlens.llm.similar_texts import similar_text_classes
+from orderlens.llm.stored import stored
 from tests.llm.brute import components, shingles
 from tests.llm.texts import SCHEMA, changed, corpus, words
 
@@ -38,6 +39,31 @@ def test_no_link_depends_on_sketches(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected_classes(rows, 4, 85)
 
 
+@pytest.mark.parametrize("large", [1, 3, 50_000])
+def test_texts_of_marks_that_cross_parts(spark, monkeypatch, large):
+    monkeypatch.setattr(similar_texts, "LARGE", large)
+    part = {1: 1, 2: 1, 3: 1, 4: 1, 5: 5, 6: 5, 7: 7}
+    marks = {1: [10, 11], 2: [10, 12], 3: [10], 4: [10, 13], 5: [12, 14], 6: [14, 13], 7: [13, 15], 8: [10]}
+    signs = spark.createDataFrame(list(marks.items()), "id long, marks array<long>")
+    parts = spark.createDataFrame(list(part.items()), "id long, part long")
+    found = similar_texts.crossing_marks(signs, parts).select("component_id", "id", "part").collect()
+    assert sorted(map(tuple, found)) == [(12, 2, 1), (12, 5, 5), (13, 4, 1), (13, 6, 5), (13, 7, 7)]
+
+
+def test_marks_move_once_to_be_compared(spark, monkeypatch):
+    plans = []
+
+    def planned(df, name):
+        plans.append((name, df._jdf.queryExecution().executedPlan().toString()))
+        return stored(df, name)
+
+    monkeypatch.setattr(similar_texts, "stored", planned)
+    signs = spark.createDataFrame([(1, [10, 11]), (2, [10, 12])], "id long, marks array<long>")
+    similar_texts.crossing_marks(signs, spark.createDataFrame([(1, 1), (2, 2)], "id long, part long"))
+    by_mark = [name for name, plan in plans for _ in range(plan.count("hashpartitioning(component_id"))]
+    assert by_mark == ["crossing_marks"]
+
+
 def test_large_group_of_near_copies(spark):
     rng = random.Random(5)
     base = words(rng, 120)
