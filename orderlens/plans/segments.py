excess_late_segments: count the orders of segments where they are stored

Symptom: The search for segments with many late orders shuffled 506 MB for 0.06 GB of input.
Evidence: Each of its four steps moved every row several times over, once for each segment the row is in, only to count an order once a segment (58, 102, 29 and 2 MB); matching rows with the wider segments moved another 143 MB, although few of those segments were left.
Fix: Store the delivered rows divided by order, so that each part counts its own orders and only sums a segment are shuffled. Store the remaining wider segments before the join, so that Spark knows their size and broadcasts them only while they are small.
Effect: at 1 GB of input CPU 581 -> 623 s, shuffle 5.33 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.59 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 336 -> 411 MB; at 6 GB of input CPU 2233 -> 1548 s, shuffle 30.68 -> 12.80 GB, spill 6.43 -> 0.00 GB, read 10.25 -> 10.18 GB, longest task 44 -> 8 s, peak JVM execution memory of a task 1510 -> 672 MB; with hot keys, at 1 GB of input CPU 561 -> 721 s, shuffle 5.44 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.55 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 369 -> 411 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.projection import filter_equals
-from orderlens.operators.storage import create_table_as
+from orderlens.operators.storage import bucketed_table, create_table_as
 from orderlens.plans.clean import DELIVERED
 from orderlens.plans.master import over_clean
 from orderlens.session import new_run_path
@@ -30,21 +30,9 @@ def _ranked(segments: DataFrame, k: int) -> DataFrame:
     return segments.orderBy(F.desc("excess"), "fixed", *ties).limit(k)
 
 
-def excess_late_segments(clean: DataFrame, k: int = 20) -> DataFrame:
-    """The k segments with the most late orders beyond the average.
-
-    A segment fixes one to four of state, category, seller and payment type; the
-    others are NULL.  Its excess is its late orders less those it would have at the
-    late rate of all delivered orders.  Ties: fewer fixed columns, then by value.
-
-    The search goes from one fixed column to four.  A segment within another has no
-    more late orders than that one, which bounds its excess, so only segments whose
-    bound reaches the k-th best found so far are divided further.  Excesses
-    are compared as whole numbers, multiplied by the number of delivered orders.
-    """
-    spark = clean.sparkSession
-    rows = filter_equals(clean, "order_status", DELIVERED).groupBy("order_id", *SEGMENT_COLUMNS).agg(F.max("late_delivery_flag").alias("late"))
-    rows = create_table_as(rows, new_run_path(spark, "delivered_rows"))
+def _search(rows: DataFrame, k: int) -> tuple[int, DataFrame]:
+    """The number of delivered orders, and the k best segments."""
+    spark = rows.sparkSession
     orders = rows.groupBy("order_id").agg(F.max("late").alias("late"))
     total, late = orders.agg(F.count(F.lit(1)), F.coalesce(F.sum("late"), F.lit(0))).first()
     count = "cast({} as decimal(19,0))".format
@@ -54,7 +42,8 @@ def excess_late_segments(clean: DataFrame, k: int = 20) -> DataFrame:
         divisions = [F.struct(_segment(c).alias("segment"), _segment(c[:-1]).alias("wider")) for c in combinations(SEGMENT_COLUMNS, fixed)]
         members = rows.select("order_id", "late", F.inline(F.array(*divisions))).where("segment IS NOT NULL")
         if wider is not None:
-            members = members.join(wider, "wider", "left_semi")
+            # Few segments are left as a rule.  Stored, their size is known when Spark decides how to join them.
+            members = members.join(create_table_as(wider, new_run_path(spark, "wider_segments")), "wider", "left_semi")
         sizes = members.groupBy("segment", "order_id").agg(F.max("late").alias("late")).groupBy("segment").agg(
             F.count(F.lit(1)).alias("delivered_orders"), F.sum("late").alias("late_orders")
         )
@@ -66,6 +55,28 @@ def excess_late_segments(clean: DataFrame, k: int = 20) -> DataFrame:
         reach = F.expr(f"{count('late_orders')} * {count(total - late)}")
         wider = sizes.where(reach >= F.lit(best[-1].excess)) if len(best) == k else sizes
         wider = wider.select(F.col("segment").alias("wider"))
+    return total, found
+
+
+def excess_late_segments(clean: DataFrame, k: int = 20) -> DataFrame:
+    """The k segments with the most late orders beyond the average.
+
+    A segment fixes one to four of state, category, seller and payment type; the
+    others are NULL.  Its excess is its late orders less those it would have at the
+    late rate of all delivered orders.  Ties: fewer fixed columns, then by value.
+
+    The search goes from one fixed column to four.  A segment within another has no
+    more late orders than that one, which bounds its excess, so only segments whose
+    bound reaches the k-th best found so far are divided further.  Excesses
+    are compared as whole numbers, multiplied by the number of delivered orders.
+    """
+    spark = clean.sparkSession
+    rows = filter_equals(clean, "order_status", DELIVERED).groupBy("order_id", *SEGMENT_COLUMNS).agg(F.max("late_delivery_flag").alias("late"))
+    # Divided by order, so that the orders of each segment are counted without moving the rows again.
+    # A row is in up to six segments at once, so the parts are smaller than those of a shuffle.
+    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with bucketed_table(rows, new_run_path(spark, "delivered_rows"), "order_id", parts) as stored:
+        total, found = _search(stored, k)
     return _ranked(found, k).select(
         *[f"segment.{c}" for c in SEGMENT_COLUMNS],
         "delivered_orders",
